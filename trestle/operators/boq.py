@@ -445,3 +445,59 @@ def review_boqs(commands: DataFrame, boqs: DataFrame) -> DataFrame:
     return o.where((F.col("action") == "review_boq") & (F.col("outcome") == "accepted")).select(
         "seq", "boq_id", "status", "review_status", "reviewed_by", "reviewed_at"
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+BOQ_VERSIONS_SQL = """
+SELECT project_id, boq_id, version, status, change_type, total_cost, total_selling, profit, created_at
+FROM boqs WHERE deleted_at IS NULL
+"""
+
+RECENT_BOQ_CHANGES_SQL = """
+WITH top AS (
+    SELECT b.* FROM boqs b
+    WHERE b.deleted_at IS NULL AND EXISTS (SELECT 1 FROM projects p WHERE p.project_id = b.project_id)
+    ORDER BY b.created_at DESC, b.boq_id LIMIT 20)
+SELECT CAST(row_number() OVER (ORDER BY t.created_at DESC, t.boq_id) AS INTEGER) AS position,
+       t.boq_id, t.project_id,
+       (SELECT MIN(p.project_name) FROM projects p WHERE p.project_id = t.project_id) AS project_name,
+       t.version, t.status, COALESCE(t.change_type, 'initial') AS change_type, t.total_selling, t.created_at
+FROM top t
+"""
+
+# Margin in exact integer arithmetic: prices have 4 decimals, so in units of 1e-4
+# the percent x 1000 is (price - cost) * 100000 / price, rounded half away from zero.
+PRICE_BOQ_LINES_SQL = """
+WITH u AS (
+    SELECT item_id, quantity, unit_cost, selling_price,
+           CAST(round((selling_price - unit_cost) * 10000) AS HUGEINT) AS d,
+           CAST(round(selling_price * 10000) AS HUGEINT) AS s
+    FROM boq_items),
+m AS (
+    SELECT *, CASE WHEN s = 0 THEN CAST(0 AS HUGEINT)
+                   ELSE sign(d) * sign(s) * ((abs(d) * 200000 + abs(s)) // (2 * abs(s))) END AS milli
+    FROM u)
+SELECT item_id,
+       CAST(round(quantity * unit_cost, 2) AS DECIMAL(18,2)) AS line_total_cost,
+       CAST(round(quantity * selling_price, 2) AS DECIMAL(18,2)) AS line_total_selling,
+       CASE WHEN abs(milli) >= 10000000 THEN NULL ELSE CAST(milli AS DECIMAL(38,0)) / 1000 END::DECIMAL(7,3)
+           AS profit_percent,
+       abs(milli) >= 10000000 AS overflow
+FROM m
+"""
+
+BOQ_TOTALS_SQL = """
+WITH lines AS (
+    SELECT s.boq_id, SUM(i.quantity * i.unit_cost) AS c, SUM(i.quantity * i.selling_price) AS s
+    FROM boq_items i JOIN boq_sections s ON i.section_id = s.section_id
+    WHERE i.deleted_at IS NULL AND s.deleted_at IS NULL
+    GROUP BY s.boq_id)
+SELECT b.boq_id,
+       CAST(round(COALESCE(l.c, 0), 2) AS DECIMAL(18,2)) AS total_cost,
+       CAST(round(COALESCE(l.s, 0), 2) AS DECIMAL(18,2)) AS total_selling,
+       CAST(round(COALESCE(l.s, 0), 2) - round(COALESCE(l.c, 0), 2) AS DECIMAL(18,2)) AS profit,
+       COALESCE(CAST(round(COALESCE(l.c, 0), 2) AS DECIMAL(18,2)) = b.total_cost
+            AND CAST(round(COALESCE(l.s, 0), 2) AS DECIMAL(18,2)) = b.total_selling, false) AS stored_matches
+FROM boqs b LEFT JOIN lines l ON l.boq_id = b.boq_id
+"""

@@ -265,3 +265,16 @@ def soft_delete_projects(commands: DataFrame, projects: DataFrame) -> WriteResul
     accepted = ok.groupBy(F.col("target_id").alias("project_id")).agg(F.max_by("ts", "seq").alias("deleted_at"))
     accepted = accepted.select("project_id", F.lit("cancelled").alias("status"), "deleted_at")
     return WriteResult(accepted, failed(c))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+PROJECT_SEARCH_SQL = """
+SELECT project_id, project_code, project_name, customer_id, status, created_at
+FROM projects
+WHERE deleted_at IS NULL AND (project_name ILIKE '%station%' OR project_code ILIKE '%station%')
+"""
+
+PROJECT_STATUS_COUNTS_SQL = """
+SELECT status, COUNT(*) AS project_count FROM projects WHERE deleted_at IS NULL GROUP BY status
+"""
