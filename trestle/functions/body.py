@@ -91,86 +91,102 @@ def date_field(v: Column, name: str) -> Column:
     return as_date(member(v, name))
 
 
-def _violation(path: Column, rule: str, bad: Column) -> Column:
-    return F.when(bad, F.struct(path.alias("field"), F.lit(rule).alias("rule")))
+def _q(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _field_checks(x: Column, f: Field, path: Column, with_dates: bool) -> list[Column]:
-    k = kind(x)
+def _kind_sql(x: str) -> str:
+    t = f"schema_of_variant({x})"
+    return (
+        f"CASE WHEN {x} IS NULL THEN 'absent' WHEN {t} = 'VOID' THEN 'null' WHEN {t} = 'STRING' THEN 'string' "
+        f"WHEN {t} RLIKE {_q(NUMBER_TYPES)} THEN 'number' WHEN {t} = 'BOOLEAN' THEN 'boolean' "
+        f"WHEN {t} LIKE 'ARRAY%' THEN 'array' WHEN {t} LIKE 'OBJECT%' THEN 'object' ELSE 'other' END"
+    )
+
+
+def _violation_sql(path: str, rule: str, bad: str) -> str:
+    return f"CASE WHEN {bad} THEN named_struct('field', {path}, 'rule', {_q(rule)}) END"
+
+
+def _field_checks_sql(x: str, f: Field, path: str, with_dates: bool) -> list[str]:
+    k = _kind_sql(x)
     out = [
-        _violation(path, "required", (k == "absent") & F.lit(f.required)),
-        _violation(path, "type", (k != "absent") & (k != F.lit(f.kind))),
+        _violation_sql(path, "required", f"({k}) = 'absent'") if f.required else None,
+        _violation_sql(path, "type", f"({k}) NOT IN ('absent', {_q(f.kind)})"),
     ]
     if f.kind == "string":
-        s = F.try_variant_get(x, "$", "string")
-        ok = k == "string"
+        s = f"try_variant_get({x}, '$', 'string')"
+        ok = f"({k}) = 'string'"
         if f.min_length is not None:
-            out.append(_violation(path, "min_length", ok & (F.length(s) < f.min_length)))
+            out.append(_violation_sql(path, "min_length", f"{ok} AND length({s}) < {f.min_length}"))
         if f.uuid:
-            out.append(_violation(path, "uuid", ok & ~s.rlike(UUID_PATTERN)))
+            out.append(_violation_sql(path, "uuid", f"{ok} AND NOT {s} RLIKE {_q(UUID_PATTERN)}"))
         if f.email:
-            out.append(_violation(path, "email", ok & ~s.rlike(EMAIL_PATTERN)))
+            out.append(_violation_sql(path, "email", f"{ok} AND NOT {s} RLIKE {_q(EMAIL_PATTERN)}"))
         if f.enum:
-            out.append(_violation(path, "enum", ok & ~s.isin(list(f.enum))))
+            values = ", ".join(_q(e) for e in f.enum)
+            out.append(_violation_sql(path, "enum", f"{ok} AND {s} NOT IN ({values})"))
         if f.date and with_dates:
-            bad_date = ~s.rlike(DATE_PATTERN) | F.try_to_date(s, "yyyy-MM-dd").isNull()
-            out.append(_violation(path, "date", ok & bad_date))
+            bad = f"(NOT {s} RLIKE {_q(DATE_PATTERN)} OR try_to_date({s}, 'yyyy-MM-dd') IS NULL)"
+            out.append(_violation_sql(path, "date", f"{ok} AND {bad}"))
     elif f.kind == "number":
-        d = F.try_variant_get(x, "$", "double")
-        ok = k == "number"
+        d = f"try_variant_get({x}, '$', 'double')"
+        ok = f"({k}) = 'number'"
         if f.positive:
-            out.append(_violation(path, "positive", ok & (d <= 0)))
+            out.append(_violation_sql(path, "positive", f"{ok} AND {d} <= 0"))
         if f.nonnegative:
-            out.append(_violation(path, "nonnegative", ok & (d < 0)))
+            out.append(_violation_sql(path, "nonnegative", f"{ok} AND {d} < 0"))
         if f.integer:
-            out.append(_violation(path, "integer", ok & (d != F.floor(d))))
+            out.append(_violation_sql(path, "integer", f"{ok} AND {d} != floor({d})"))
         if f.percent:
-            out.append(_violation(path, "range", ok & ((d < 0) | (d > 100))))
-    return out
-
+            out.append(_violation_sql(path, "range", f"{ok} AND ({d} < 0 OR {d} > 100)"))
+    return [c for c in out if c is not None]
 
-def _element_checker(f: Field, path: Column, with_dates: bool):
-    """Lambda for ``transform``: the violations of one array element, with its index in the path."""
 
-    def per_element(e: Column, i: Column) -> Column:
-        item_path = F.concat(path, F.lit("["), i.cast("string"), F.lit("]"))
-        inner = _object_violations(e, f.items, F.concat(item_path, F.lit(".")), with_dates)
-        return F.when(kind(e) == "object", inner).otherwise(
-            F.array(F.struct(item_path.alias("field"), F.lit("type").alias("rule")))
-        )
+_EMPTY = "CAST(array() AS array<struct<field: string, rule: string>>)"
 
-    return per_element
 
-
-def _object_violations(v: Column, fields: tuple[Field, ...], prefix: Column, with_dates: bool) -> Column:
-    flat: list[Column] = []
-    nested: list[Column] = []
+def _object_violations_sql(v: str, fields: tuple[Field, ...], prefix: str, with_dates: bool, depth: int = 0) -> str:
+    parts: list[str] = []
     for f in fields:
-        x = member(v, f.name)
-        path = F.concat(prefix, F.lit(snake(f.name)))
-        flat.extend(_field_checks(x, f, path, with_dates))
+        x = f"variant_get({v}, {_q('$.' + f.name)}, 'variant')"
+        path = f"concat({prefix}, {_q(snake(f.name))})"
+        flat = _field_checks_sql(x, f, path, with_dates)
+        parts.append(f"array({', '.join(flat)})")
         if f.kind == "array" and f.items:
-            elements = F.when(kind(x) == "array", F.variant_get(x, "$", "array<variant>"))
-
-            nested.append(
-                F.coalesce(F.flatten(F.transform(elements, _element_checker(f, path, with_dates))), F.array())
+            e, i = f"e{depth}", f"i{depth}"
+            item_path = f"concat({path}, '[', CAST({i} AS STRING), ']')"
+            inner = _object_violations_sql(e, f.items, f"concat({item_path}, '.')", with_dates, depth + 1)
+            per = (
+                f"CASE WHEN ({_kind_sql(e)}) = 'object' THEN {inner} "
+                f"ELSE array(named_struct('field', {item_path}, 'rule', 'type')) END"
             )
-    arr = F.array(*flat) if flat else F.array()
-    if nested:
-        arr = F.concat(arr, *nested)
-    return F.filter(arr, lambda e: e.isNotNull())
+            elements = f"CASE WHEN ({_kind_sql(x)}) = 'array' THEN variant_get({x}, '$', 'array<variant>') END"
+            parts.append(f"coalesce(flatten(transform({elements}, ({e}, {i}) -> {per})), {_EMPTY})")
+    if not parts:
+        return _EMPTY
+    return f"filter(concat({', '.join(parts)}), z -> z IS NOT NULL)"
+
+
+def violations_sql(v: str, fields: tuple[Field, ...], with_dates: bool = True) -> str:
+    """SQL text of :func:`violations` over the variant column or expression ``v``."""
+    checks = _object_violations_sql(v, fields, "''", with_dates)
+    return (
+        f"CASE WHEN coalesce(schema_of_variant({v}) LIKE 'OBJECT%', false) THEN {checks} "
+        f"ELSE array(named_struct('field', '', 'rule', 'malformed')) END"
+    )
 
 
-def violations(v: Column, fields: tuple[Field, ...], with_dates: bool = True) -> Column:
-    """Every rule the body breaks, as array<struct<field, rule>>.
+def violations(v: str, fields: tuple[Field, ...], with_dates: bool = True) -> Column:
+    """Every rule the body in column ``v`` breaks, as array<struct<field, rule>>.
 
     A body that is not a JSON object breaks exactly one rule, 'malformed'.
     with_dates adds the 'date' rule for YYYY-MM-DD fields, which the write
-    operators enforce on top of the request-schema rules.
+    operators enforce on top of the request-schema rules. The rules are
+    emitted as one SQL expression, so Spark parses and analyses them once.
     """
-    malformed = F.array(F.struct(F.lit("").alias("field"), F.lit("malformed").alias("rule")))
-    checks = _object_violations(v, fields, F.lit(""), with_dates)
-    return F.when(is_object(v), checks).otherwise(malformed)
+    return F.expr(violations_sql(v, fields, with_dates))
 
 
 def documented_keys(v: Column, fields: tuple[Field, ...]) -> list[tuple[str, Column]]:

@@ -44,7 +44,7 @@ def requests(commands: DataFrame, action: str, body_rules: bool = True) -> DataF
     """
     c = distinct_requests(commands, [action])
     auth = authorization(F.col("action"), F.col("actor_id"), F.col("actor_role"))
-    viol = B.violations(F.col("v"), ACTION_FIELDS[action]) if body_rules else F.array()
+    viol = B.violations("v", ACTION_FIELDS[action]) if body_rules else F.array()
     return c.withColumn("auth", auth).withColumn("violations", viol)
 
 
@@ -132,6 +132,14 @@ def first_per_keys_in_order(df: DataFrame, keys: list[tuple[str, str, str]], max
     """
     spark = df.sparkSession
     pending = df.where(F.col("reason_code").isNull()).select("seq", *[k for k, _, _ in keys])
+    # When at most one key repeats among pending rows, one pass over that key is exact.
+    repeats = pending.agg(*[(F.count(k) - F.count_distinct(k)).alias(k) for k, _, _ in keys]).first()
+    repeating = [(k, code, label) for k, code, label in keys if repeats[k] > 0]
+    if len(repeating) <= 1:
+        out = df
+        for k, code, label in repeating:
+            out = first_per_key(out, k, code, label)
+        return out
     accepted_parts: list[DataFrame] = []
     refused_parts: list[DataFrame] = []
     for _ in range(max_rounds):
