@@ -50,3 +50,40 @@ def same_rows(a: list[tuple], b: list[tuple]) -> bool:
     if len(a) != len(b):
         return False
     return all(x == y for x, y in zip(a, b))
+
+
+BASE_TS = dt.datetime(2024, 1, 1, 12, 0, 0)
+ACTOR = "00000000-0000-4000-8000-000000000001"
+
+
+def uid(n: int) -> str:
+    """A made-up UUID for test rows."""
+    return f"00000000-0000-4000-8000-{n:012d}"
+
+
+def table(spark, name: str, rows: list[dict]):
+    """A table with its declared schema from partial rows (missing columns are null)."""
+    from trestle.schema import struct_type
+
+    schema = struct_type(name)
+    full = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
+    return spark.createDataFrame(full, schema)
+
+
+def commands(spark, rows: list[tuple]):
+    """Request log rows: (seq, action, role, target_id, new_id, body); ts is seq days after a base time.
+
+    A body given as a dict is sent as JSON; a string is sent as it is.
+    """
+    import json
+
+    out = []
+    for seq, action, role, target, new_id, body in rows:
+        text = body if isinstance(body, str) else json.dumps(body)
+        out.append(
+            {
+                "seq": seq, "ts": BASE_TS + dt.timedelta(days=seq), "actor_id": ACTOR if role else None,
+                "actor_role": role, "action": action, "target_id": target, "new_id": new_id, "body": text,
+            }
+        )
+    return table(spark, "commands", out)
