@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from trestle.operators import audit, boq, execution, finance, procurement, projects, quality, staff, warehouse
 from trestle.operators.changes import WriteResult
+from trestle.session import run_folder
+from trestle.sources.commands import stage_requests
 from trestle.sources.tables import Tables, write_json, write_snapshot
 
 AS_OF = dt.date(2026, 7, 1)
@@ -82,7 +84,7 @@ def export_documents(spark: SparkSession, path: str, target: str) -> str:
 def all_writes(spark: SparkSession, path: str) -> dict[str, WriteResult]:
     """Every write operator applied to the request log against the exported snapshot."""
     t = Tables(spark, path)
-    c = t["commands"]
+    c = stage_requests(t["commands"], f"{run_folder(spark, 'replay')}/commands")
     quotes = procurement.record_quotes(c, t["purchase_requests"])
     return {
         "create_projects": projects.create_projects(c, t["projects"]),
@@ -114,7 +116,10 @@ def all_writes(spark: SparkSession, path: str) -> dict[str, WriteResult]:
 
 def classify_rejects(spark: SparkSession, path: str) -> DataFrame:
     """One reason code per rejected request across every write operator."""
-    results = all_writes(spark, path)
+    return _classify(all_writes(spark, path))
+
+
+def _classify(results: dict[str, WriteResult]) -> DataFrame:
     issues = results["issue_materials"].accepted.where(F.col("outcome") == "insufficient").select(
         "seq", F.lit("issue_material").alias("action"), F.lit("409").alias("reason_code"),
         F.lit("insufficient stock").alias("reason"),
