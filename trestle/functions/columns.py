@@ -74,3 +74,22 @@ def global_position(df, order: list[Column], name: str = "position"):
         .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("long"))
         .drop("_pid", "_local", "_offset")
     )
+
+
+def position_within(df, group: list[str], order: list[Column], name: str = "position"):
+    """Add a 1-based position inside each group without putting a whole group in one task.
+
+    A window partitioned by the group would sort a hot group in a single
+    task. Here the rows are numbered over one global range-partitioned sort
+    of (group, order), which splits any group across partitions, and each
+    row's position is its global number minus its group's first number.
+    Only one row per group (its first number) is aggregated and joined back.
+    """
+    key = [F.col(g) for g in group]
+    numbered = global_position(df, key + list(order), "_g")
+    firsts = numbered.groupBy(*group).agg(F.min("_g").alias("_g0"))
+    return (
+        numbered.join(firsts, group)
+        .withColumn(name, (F.col("_g") - F.col("_g0") + 1).cast("int"))
+        .drop("_g", "_g0")
+    )

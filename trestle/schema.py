@@ -286,7 +286,7 @@ ACTION_FIELDS: dict[str, tuple[Field, ...]] = {
         Field("projectCode", min_length=2),
         Field("projectName", min_length=2),
         Field("customerId", uuid=True),
-        opt("receivedDate", date=True),
+        opt("receivedDate"),
         opt("description"),
         opt("projectManagerId", uuid=True),
         opt("projectControllerId", uuid=True),
@@ -308,7 +308,7 @@ ACTION_FIELDS: dict[str, tuple[Field, ...]] = {
         opt("currency"),
         opt("projectCode", min_length=2, documented=False),
         opt("customerId", uuid=True, documented=False),
-        opt("receivedDate", date=True, documented=False),
+        opt("receivedDate", documented=False),
     ),
     "delete_project": (opt("reason"),),
     "create_boq": (
