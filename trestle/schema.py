@@ -121,7 +121,7 @@ def struct_type(table: str) -> StructType:
     """The declared schema of a table as a Spark StructType."""
     # Parquet exports mark every column nullable, so the declared schema does too;
     # promised non-null columns are checked on the data instead.
-    ddl =", ".join(f"{n}: {t}" for n, t, _ in columns(table))
+    ddl = ", ".join(f"{n}: {t}" for n, t, _ in columns(table))
     return _parse_datatype_string(f"struct<{ddl}>")
 
 
