@@ -61,3 +61,8 @@ def raise_invoices(spark: SparkSession, path: str) -> DataFrame:
 def settle_payments(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return fin.settle_payments(t["commands"], t["invoices"], t["payments"]).accepted
+
+
+def overdue_invoices(spark: SparkSession, path: str, as_of: dt.date = AS_OF) -> DataFrame:
+    t = Tables(spark, path)
+    return fin.overdue_invoices(t["invoices"], t["payments"], as_of)

@@ -22,6 +22,10 @@ def po_status_counts(spark: SparkSession, path: str) -> DataFrame:
     return pr.po_status_counts(Tables(spark, path)["purchase_orders"])
 
 
+def supplier_spend(spark: SparkSession, path: str) -> DataFrame:
+    return pr.supplier_spend(Tables(spark, path)["purchase_orders"])
+
+
 def register_suppliers(spark: SparkSession, path: str) -> DataFrame:
     return pr.register_suppliers(Tables(spark, path)["commands"]).accepted
 
