@@ -76,3 +76,14 @@ def test_financial_views_agree_without_fan_out(spark, tables):
     fb = sorted(tuple(r) for r in b.select(*cols).collect())
     # Distinct sums only merge equal approved totals, which one BOQ per project rules out.
     assert fa == fb
+
+
+def test_history_keeps_every_audit_row(spark, data_root):
+    # The odd tables carry create requests without a reserved id, so some audit rows have a null record.
+    from trestle.plans import projects as project_jobs
+
+    path = os.path.join(data_root, "odd")
+    captured = project_jobs.capture_changes(spark, path).count()
+    history = project_jobs.audit_history(spark, path)
+    assert history.count() == captured
+    assert history.where(F.col("position") < 1).count() == 0

@@ -87,9 +87,11 @@ def position_within(df, group: list[str], order: list[Column], name: str = "posi
     """
     key = [F.col(g) for g in group]
     numbered = global_position(df, key + list(order), "_g")
-    firsts = numbered.groupBy(*group).agg(F.min("_g").alias("_g0"))
+    firsts = numbered.groupBy(*[F.col(g).alias(f"_k_{g}") for g in group]).agg(F.min("_g").alias("_g0"))
+    # Null-safe, so a null group is a group of its own rather than dropped.
+    cond = [numbered[g].eqNullSafe(firsts[f"_k_{g}"]) for g in group]
     return (
-        numbered.join(firsts, group)
+        numbered.join(firsts, cond)
         .withColumn(name, (F.col("_g") - F.col("_g0") + 1).cast("int"))
-        .drop("_g", "_g0")
+        .drop("_g", "_g0", *[f"_k_{g}" for g in group])
     )
