@@ -240,3 +240,37 @@ def test_apply_progress_matches_sequential(log):
         assert g.actual_start == (p.actual_start or s["start"])
         assert g.actual_end == (s["end"] or p.actual_end)
         assert g.readings == s["n"]
+
+
+def _capture_by_record_window(commands, projects):
+    """The audit images computed the plain way: one window over each record's whole history."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.window import Window
+
+    from trestle.operators.audit import PROJECT_COLUMNS, project_writes
+
+    writes = project_writes(commands, projects)
+    stored = projects.select(*[F.col(c).alias(f"_s_{c}") for c in PROJECT_COLUMNS]).dropDuplicates(["_s_project_id"])
+    j = writes.join(stored, writes["record_id"] == stored["_s_project_id"], "left")
+    w = Window.partitionBy("record_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cur = {c: F.coalesce(F.last(f"_n_{c}", ignorenulls=True).over(w), F.col(f"_s_{c}")) for c in PROJECT_COLUMNS}
+    cur["updated_at"] = F.col("changed_at")
+    img = lambda cols: F.to_json(F.struct(*[cols[c].alias(c) for c in PROJECT_COLUMNS]), {"ignoreNullFields": "false"})
+    j = j.withColumn("new_values", img(cur))
+    stored_img = F.when(F.col("_s_project_id").isNotNull(), img({c: F.col(f"_s_{c}") for c in PROJECT_COLUMNS}))
+    old = F.coalesce(F.lag("new_values").over(Window.partitionBy("record_id").orderBy("seq")), stored_img)
+    return j.select("seq", F.when(F.col("action") == "INSERT", None).otherwise(old).alias("old_values"), "new_values")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_chunked_audit_images_equal_whole_record_window(spark, data_root, folder):
+    from trestle.operators import audit
+
+    t = Tables(spark, os.path.join(data_root, folder))
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        got = {r.seq: (r.old_values, r.new_values) for r in audit.capture_changes(t["commands"], t["projects"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    want = {r.seq: (r.old_values, r.new_values) for r in _capture_by_record_window(t["commands"], t["projects"]).collect()}
+    assert got == want
