@@ -87,3 +87,20 @@ def test_history_keeps_every_audit_row(spark, data_root):
     history = project_jobs.audit_history(spark, path)
     assert history.count() == captured
     assert history.where(F.col("position") < 1).count() == 0
+
+
+def test_replay_outcome_per_request(spark, data_root):
+    from trestle.operators import execution as ex
+    from trestle.plans import dashboards
+
+    path = os.path.join(data_root, "sf0.01")
+    t = Tables(spark, path)
+    out = dashboards.replay_command_log(spark, path)
+    rows = out.collect()
+    seqs = [r.seq for r in rows]
+    assert len(seqs) == len(set(seqs)) == t["commands"].select("seq").distinct().count()
+    assert all((r.outcome == "accepted") == (r.reason_code is None) for r in rows)
+    # Phases on projects created earlier in the log are accepted in the replay as well.
+    alone = {r.seq for r in ex.create_phases(t["commands"], t["projects"]).accepted.collect()}
+    chained = {r.seq for r in rows if r.action == "create_phase" and r.outcome == "accepted"}
+    assert alone <= chained and len(chained) > len(alone)

@@ -434,6 +434,14 @@ def pending_approvals(approval_rows: DataFrame, user_id: str | None = None) -> D
     )
 
 
+def review_requests(commands: DataFrame, boqs: DataFrame) -> WriteResult:
+    """Review requests checked for caller, role, decision and target; a valid review is always applied."""
+    c = requests(commands, "review_boq")
+    c = flag_present(c, "target_id", boqs, "boq_id", "boq_known")
+    c = decide(c, standard_checks() + [("404", "unknown BOQ", ~F.col("boq_known"))])
+    return WriteResult(passed(c).select("seq", F.col("target_id").alias("boq_id")), failed(c))
+
+
 def review_boqs(commands: DataFrame, boqs: DataFrame) -> DataFrame:
     """Controller reviews applied after the submits that open them, per BOQ.
 

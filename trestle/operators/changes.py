@@ -80,25 +80,64 @@ def failed(df: DataFrame) -> DataFrame:
     return df.where(F.col("reason_code").isNotNull()).select(*REJECT_COLUMNS)
 
 
+SINCE = "_since_seq"
+
+
+def with_since(stored: DataFrame, created: DataFrame | None = None) -> DataFrame:
+    """A table extended with rows created by accepted requests, each marked with its creating seq.
+
+    Stored rows carry a null mark. ``flag_present`` and ``lookup`` then let a
+    request see a created row only when the row's seq is lower than its own.
+    """
+    base = stored.withColumn(SINCE, F.lit(None).cast("bigint"))
+    if created is None:
+        return base
+    return base.unionByName(created.withColumnRenamed("seq", SINCE), allowMissingColumns=True)
+
+
+def _visible(df_seq: F.Column, since: F.Column) -> F.Column:
+    return since.isNull() | (since < df_seq)
+
+
 def flag_present(df: DataFrame, left_on: str | Column, keys: DataFrame, key: str, flag: str) -> DataFrame:
     """Add a boolean ``flag``: whether the value under ``left_on`` is among ``keys[key]``.
 
-    The key side is reduced to distinct values first, so the lookup never
-    multiplies rows and its size is bounded by the number of keys.
+    The key side is reduced to one row per distinct value first, so the
+    lookup never multiplies rows and its size is bounded by the number of
+    keys. Keys marked with a creating seq count only for later requests.
     """
     tmp = f"_{flag}_k"
-    k = keys.select(F.col(key).alias(tmp)).where(F.col(tmp).isNotNull()).distinct().withColumn(flag, F.lit(True))
     left = df.withColumn(f"_{flag}_l", left_on if isinstance(left_on, Column) else F.col(left_on))
+    if SINCE in keys.columns:
+        k = (
+            keys.select(F.col(key).alias(tmp), F.col(SINCE))
+            .where(F.col(tmp).isNotNull())
+            .groupBy(tmp)
+            .agg(F.max(F.col(SINCE).isNull()).alias(f"_{flag}_st"), F.min(SINCE).alias(f"_{flag}_sn"))
+        )
+        out = left.join(k, left[f"_{flag}_l"] == k[tmp], "left")
+        seen = F.col(f"_{flag}_st") | (F.col(f"_{flag}_sn") < F.col("seq"))
+        return out.withColumn(flag, F.coalesce(seen, F.lit(False))).drop(
+            tmp, f"_{flag}_l", f"_{flag}_st", f"_{flag}_sn"
+        )
+    k = keys.select(F.col(key).alias(tmp)).where(F.col(tmp).isNotNull()).distinct().withColumn(flag, F.lit(True))
     out = left.join(k, left[f"_{flag}_l"] == k[tmp], "left")
     return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False))).drop(tmp, f"_{flag}_l")
 
 
 def lookup(df: DataFrame, left_on: str | Column, table: DataFrame, key: str, cols: dict[str, str]) -> DataFrame:
-    """Left join selected columns of a keyed table (key unique) under new names."""
+    """Left join selected columns of a keyed table (key unique) under new names.
+
+    Rows marked with a creating seq are visible only to later requests.
+    """
     tmp = "_lk_key"
-    right = table.select(F.col(key).alias(tmp), *[F.col(c).alias(n) for c, n in cols.items()])
+    extra = [F.col(SINCE).alias("_lk_since")] if SINCE in table.columns else []
+    right = table.select(F.col(key).alias(tmp), *extra, *[F.col(c).alias(n) for c, n in cols.items()])
     left = df.withColumn("_lk_left", left_on if isinstance(left_on, Column) else F.col(left_on))
-    return left.join(right, left["_lk_left"] == right[tmp], "left").drop(tmp, "_lk_left")
+    cond = left["_lk_left"] == right[tmp]
+    if extra:
+        cond = cond & _visible(left["seq"], right["_lk_since"])
+    return left.join(right, cond, "left").drop(tmp, "_lk_left", *(["_lk_since"] if extra else []))
 
 
 def first_per_key(df: DataFrame, key: Column | str, code: str = "409", label: str = "duplicate") -> DataFrame:

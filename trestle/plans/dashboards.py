@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trestle.operators import audit, boq, execution, finance, procurement, projects, quality, staff, warehouse
-from trestle.operators.changes import WriteResult
+from trestle.operators.changes import SINCE, WriteResult, with_since
 from trestle.session import run_folder
 from trestle.sources.commands import stage_requests
 from trestle.sources.tables import Tables, write_json, write_snapshot
@@ -127,15 +127,74 @@ def _classify(results: dict[str, WriteResult]) -> DataFrame:
     return quality.classify_rejects([r.rejected for r in results.values()] + [issues])
 
 
+def chained_writes(spark: SparkSession, path: str) -> dict[str, WriteResult]:
+    """Every action's rules applied in dependency order, each stage seeing the rows earlier stages created.
+
+    A row created by an accepted request is visible to a later request (a
+    phase on a project created earlier in the log, a payment on an invoice
+    raised earlier) but never to an earlier one. Status changes made by other
+    actions (a selection approving a request) are not carried between stages.
+    """
+    t = Tables(spark, path)
+    base = run_folder(spark, "replay")
+    c = stage_requests(t["commands"], f"{base}/commands")
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        # Each stage's new rows are written once, so later stages plan against a table, not a lineage.
+        df.write.mode("errorifexists").parquet(f"{base}/{name}")
+        return spark.read.parquet(f"{base}/{name}")
+
+    out: dict[str, WriteResult] = {}
+    out["create_projects"] = projects.create_projects(c, t["projects"])
+    proj = keep(with_since(t["projects"], out["create_projects"].accepted), "projects")
+    out["patch_projects"] = projects.patch_projects(c, proj)
+    out["soft_delete_projects"] = projects.soft_delete_projects(c, proj)
+    out["register_users"] = staff.register_users(c)
+    out["register_suppliers"] = procurement.register_suppliers(c)
+    out["create_boqs"] = boq.create_boqs(c, proj, t["boqs"])
+    boqs = keep(with_since(t["boqs"], out["create_boqs"].accepted), "boqs_created")
+    out["revise_boqs"] = boq.revise_boqs(c, boqs)
+    revised = out["revise_boqs"].accepted.withColumnRenamed("seq", SINCE)
+    boqs = keep(boqs.unionByName(revised, allowMissingColumns=True), "boqs")
+    out["submit_boqs"] = boq.submit_boqs(c, boqs)
+    out["review_boqs"] = boq.review_requests(c, boqs)
+    out["approve_boqs"] = boq.approve_boqs(c, boqs)
+    out["send_boqs"] = boq.send_boqs(c, boqs)
+    out["create_phases"] = execution.create_phases(c, proj)
+    phases = keep(with_since(t["execution_phases"], out["create_phases"].accepted), "phases")
+    out["apply_progress"] = execution.apply_progress(c, phases)
+    out["define_payment_schedules"] = finance.define_payment_schedules(c, proj)
+    out["raise_invoices"] = finance.raise_invoices(c, proj, t["invoices"])
+    invoices = keep(with_since(t["invoices"], out["raise_invoices"].accepted), "invoices")
+    out["settle_payments"] = finance.settle_payments(c, invoices, t["payments"])
+    out["raise_purchase_requests"] = procurement.raise_purchase_requests(
+        c, proj, t["boq_items"], t["purchase_requests"]
+    )
+    prs = keep(with_since(t["purchase_requests"], out["raise_purchase_requests"].accepted), "purchase_requests")
+    out["record_quotes"] = procurement.record_quotes(c, prs)
+    quotes = keep(out["record_quotes"].accepted.withColumnRenamed("seq", SINCE), "quotes")
+    out["select_suppliers"] = procurement.select_suppliers(c, prs, quotes)
+    out["issue_purchase_orders"] = procurement.issue_purchase_orders(c, prs, t["purchase_orders"])
+    pos = keep(with_since(t["purchase_orders"], out["issue_purchase_orders"].accepted), "purchase_orders")
+    out["receive_goods"] = warehouse.receive_goods(c, pos, t["grn"])
+    grn = keep(with_since(t["grn"], out["receive_goods"].tables["grn"]), "grn")
+    out["inspect_receipts"] = warehouse.inspect_receipts(c, grn, pos, prs)
+    lots = out["inspect_receipts"].accepted.join(
+        c.select("seq", F.col("new_id").alias("stock_id")).where(F.col("action") == "inspect_receipt"), "stock_id"
+    )
+    out["issue_materials"] = warehouse.issue_materials(c, keep(with_since(t["stock"], lots), "stock"), proj)
+    return out
+
+
 def replay_command_log(spark: SparkSession, path: str) -> DataFrame:
     """The outcome of every request in the log: accepted, or rejected with one reason.
 
-    Each action's rules are applied against the exported snapshot, and
-    project writes are chained in seq order with their audit rows
-    (``replay_tables`` returns the changed tables as well).
+    Actions are applied in dependency order so that requests may use rows
+    created by earlier accepted requests (``chained_writes``);
+    ``replay_tables`` returns the new rows and the audit trail as well.
     """
     t = Tables(spark, path)
-    rejected = classify_rejects(spark, path)
+    rejected = _classify(chained_writes(spark, path))
     seqs = t["commands"].select("seq", "action").dropDuplicates(["seq"])
     out = seqs.join(rejected.select("seq", "reason_code", "reason"), "seq", "left")
     return out.select(
@@ -148,10 +207,10 @@ def replay_command_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def replay_tables(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    """New and changed rows per table from the replay, plus the audit rows of project writes."""
+    """New and changed rows per table from the chained replay, plus the audit rows of project writes."""
     t = Tables(spark, path)
     out: dict[str, DataFrame] = {}
-    for name, res in all_writes(spark, path).items():
+    for name, res in chained_writes(spark, path).items():
         out[f"{name}.accepted"] = res.accepted
         for tname, df in res.tables.items():
             out[f"{name}.{tname}"] = df
