@@ -215,6 +215,11 @@ def first_per_keys_in_order(df: DataFrame, keys: list[tuple[str, str, str]], max
     )
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint under the cluster's checkpoint folder, for frames read more than once."""
+    return _cut(df)
+
+
 def _cut(df: DataFrame) -> DataFrame:
     """Cut lineage in iterative plans with a reliable checkpoint when the cluster names a folder."""
     spark = df.sparkSession
