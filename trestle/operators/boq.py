@@ -455,7 +455,7 @@ def review_boqs(commands: DataFrame, boqs: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+# ---------------------------------------------------------------- check SQL (DuckDB, tables as views): the expected result of each report
 
 BOQ_VERSIONS_SQL = """
 SELECT project_id, boq_id, version, status, change_type, total_cost, total_selling, profit, created_at

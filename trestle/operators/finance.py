@@ -79,7 +79,7 @@ def project_financial_summary(projects: DataFrame, boqs: DataFrame, invoices: Da
 def project_financial_summary_compat(
     projects: DataFrame, boqs: DataFrame, invoices: DataFrame, payments: DataFrame
 ) -> DataFrame:
-    """The per-project figures as the original report computes them, inflated by its join fan-out.
+    """The per-project figures as the legacy report computes them, inflated by its join fan-out.
 
     With b = max(1, live BOQs) and n_i = max(1, payments on invoice i):
     invoiced = b x sum(amount_i x n_i) over live non-cancelled invoices,
@@ -369,7 +369,7 @@ def settle_payments(commands: DataFrame, invoices: DataFrame, payments: DataFram
     return WriteResult(settlement(invoices, payments, pays), rejected, {"payments": pays})
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+# ---------------------------------------------------------------- check SQL (DuckDB, tables as views): the expected result of each report
 
 PROJECT_FINANCIAL_SUMMARY_SQL = """
 WITH approved AS (
@@ -393,7 +393,7 @@ LEFT JOIN invoiced i ON i.project_id = p.project_id
 LEFT JOIN collected c ON c.project_id = p.project_id
 """
 
-# The original report's figures, by literally joining before summing.
+# The legacy report's figures, by literally joining before summing.
 PROJECT_FINANCIAL_SUMMARY_COMPAT_SQL = """
 WITH fanned AS (
     SELECT p.project_id,

@@ -267,7 +267,7 @@ def soft_delete_projects(commands: DataFrame, projects: DataFrame) -> WriteResul
     return WriteResult(accepted, failed(c))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+# ---------------------------------------------------------------- check SQL (DuckDB, tables as views): the expected result of each report
 
 PROJECT_SEARCH_SQL = """
 SELECT project_id, project_code, project_name, customer_id, status, created_at
