@@ -127,22 +127,38 @@ def _classify(results: dict[str, WriteResult]) -> DataFrame:
     return quality.classify_rejects([r.rejected for r in results.values()] + [issues])
 
 
-def chained_writes(spark: SparkSession, path: str) -> dict[str, WriteResult]:
+def _stage_done(spark: SparkSession, folder: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def chained_writes(spark: SparkSession, path: str, run: str | None = None) -> dict[str, WriteResult]:
     """Every action's rules applied in dependency order, each stage seeing the rows earlier stages created.
 
     A row created by an accepted request is visible to a later request (a
     phase on a project created earlier in the log, a payment on an invoice
     raised earlier) but never to an earlier one. Status changes made by other
     actions (a selection approving a request) are not carried between stages.
+
+    Each stage's new rows are written under ``run`` (a new folder under the
+    checkpoint folder by default). Passing the folder of an interrupted run
+    resumes it: finished stages are read back instead of recomputed.
     """
     t = Tables(spark, path)
-    base = run_folder(spark, "replay")
-    c = stage_requests(t["commands"], f"{base}/commands")
+    base = run or run_folder(spark, "replay")
 
-    def keep(df: DataFrame, name: str) -> DataFrame:
+    def keep(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
         # Each stage's new rows are written once, so later stages plan against a table, not a lineage.
-        df.write.mode("errorifexists").parquet(f"{base}/{name}")
-        return spark.read.parquet(f"{base}/{name}")
+        folder = f"{base}/{name}"
+        if not _stage_done(spark, folder):
+            w = df.write.mode("overwrite")
+            (w.partitionBy(partition_by) if partition_by else w).parquet(folder)
+        return spark.read.parquet(folder)
+
+    # One row per seq, partitioned by action so each stage reads only its own requests.
+    c = keep(t["commands"].dropDuplicates(["seq"]), "commands", "action")
 
     out: dict[str, WriteResult] = {}
     out["create_projects"] = projects.create_projects(c, t["projects"])
@@ -186,7 +202,7 @@ def chained_writes(spark: SparkSession, path: str) -> dict[str, WriteResult]:
     return out
 
 
-def replay_command_log(spark: SparkSession, path: str) -> DataFrame:
+def replay_command_log(spark: SparkSession, path: str, run: str | None = None) -> DataFrame:
     """The outcome of every request in the log: accepted, or rejected with one reason.
 
     Actions are applied in dependency order so that requests may use rows
@@ -194,7 +210,7 @@ def replay_command_log(spark: SparkSession, path: str) -> DataFrame:
     ``replay_tables`` returns the new rows and the audit trail as well.
     """
     t = Tables(spark, path)
-    rejected = _classify(chained_writes(spark, path))
+    rejected = _classify(chained_writes(spark, path, run))
     seqs = t["commands"].select("seq", "action").dropDuplicates(["seq"])
     out = seqs.join(rejected.select("seq", "reason_code", "reason"), "seq", "left")
     return out.select(
