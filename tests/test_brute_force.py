@@ -274,3 +274,16 @@ def test_chunked_audit_images_equal_whole_record_window(spark, data_root, folder
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     want = {r.seq: (r.old_values, r.new_values) for r in _capture_by_record_window(t["commands"], t["projects"]).collect()}
     assert got == want
+
+
+def test_ingest_fields_keep_documented_values(log):
+    t, rows = log
+    got = {x.seq: x.fields for x in ingest_commands(t["commands"]).collect()}
+    for r in rows:
+        obj = parse(r.body)
+        if not isinstance(obj, dict):
+            assert got[r.seq] is None
+            continue
+        names = {f.name for f in ACTION_FIELDS[r.action] if f.documented}
+        want = {snake(k): v for k, v in obj.items() if k in names and v is not None}
+        assert json.loads(got[r.seq]) == want, r.seq

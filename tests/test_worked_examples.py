@@ -339,3 +339,21 @@ def test_repeated_delivery_counts_once(spark):
     ])
     rows = {r.seq: r for r in ingest_commands(c).collect()}
     assert len(rows) == 2 and rows[1].field_count == 3 and rows[2].parse_status == "malformed"
+
+
+def test_code_collisions(spark):
+    from trestle.operators import quality
+
+    stored = {"projects": table(spark, "projects", [_project(1, project_code="P-OLD")])}
+    for name in ["purchase_requests", "purchase_orders", "grn", "invoices"]:
+        stored[name] = table(spark, name, [])
+    body = lambda code: {"projectCode": code, "projectName": "Name", "customerId": uid(9)}
+    c = commands(spark, [
+        (1, "create_project", "management", None, uid(11), body("P-OLD")),
+        (2, "create_project", "management", None, uid(12), body("P-NEW")),
+        (3, "create_project", "management", None, uid(13), body("P-NEW")),
+        (4, "raise_invoice", "finance_officer", None, uid(14), {"invoiceCode": "P-NEW", "projectId": uid(1), "amount": 1}),
+        (5, "create_project", "employee", None, uid(15), body("p-new")),
+    ])
+    got = {r.seq: (r.code_field, r.code, r.conflict) for r in quality.check_unique(c, stored).collect()}
+    assert got == {1: ("project_code", "P-OLD", "stored"), 3: ("project_code", "P-NEW", "earlier_command")}
