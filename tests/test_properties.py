@@ -104,3 +104,20 @@ def test_replay_outcome_per_request(spark, data_root):
     alone = {r.seq for r in ex.create_phases(t["commands"], t["projects"]).accepted.collect()}
     chained = {r.seq for r in rows if r.action == "create_phase" and r.outcome == "accepted"}
     assert alone <= chained and len(chained) > len(alone)
+
+
+@pytest.mark.parametrize("partitions", ["3", "17"])
+def test_order_and_partitioning_do_not_matter(spark, tables, partitions):
+    shuffled = tables["commands"].repartition(7, F.rand(seed=11))
+
+    def run(cmds):
+        issues = warehouse.issue_materials(cmds, tables["stock"], tables["projects"]).accepted
+        flow = boq.replay_boq_workflow(cmds, tables["boqs"])
+        return sorted(tuple(r) for r in issues.collect()), sorted(tuple(r) for r in flow.collect())
+
+    base = run(tables["commands"])
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        assert run(shuffled) == base
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
