@@ -179,7 +179,6 @@ def first_per_keys_in_order(df: DataFrame, keys: list[tuple[str, str, str]], max
         for k, code, label in repeating:
             out = first_per_key(out, k, code, label)
         return out
-    accepted_parts: list[DataFrame] = []
     refused_parts: list[DataFrame] = []
     for _ in range(max_rounds):
         cur = pending
@@ -190,7 +189,6 @@ def first_per_keys_in_order(df: DataFrame, keys: list[tuple[str, str, str]], max
         winners = _cut(winners.select("seq", *[k for k, _, _ in keys]))
         if winners.isEmpty():
             break
-        accepted_parts.append(winners.select("seq"))
         rest = cur.join(winners.select("seq"), "seq", "left_anti")
         lost = None
         for k, code, label in keys:
