@@ -53,6 +53,7 @@ def same_rows(a: list[tuple], b: list[tuple]) -> bool:
 
 
 BASE_TS = dt.datetime(2024, 1, 1, 12, 0, 0)
+# A made-up caller id for test requests.
 ACTOR = "00000000-0000-4000-8000-000000000001"
 
 
