@@ -105,7 +105,10 @@ def line_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.array_join("_good", "\n").alias("cleaned"),
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    judged = measured.withColumn("base_failed", failed)
+    # A generator stands between the measures and any filter on them. A filter pushed below them would carry their
+    # expressions into the lambdas above, which would then compute whole arrays again for every element.
+    fixed = measured.select(F.inline(F.array(F.struct(*measured.columns))))
+    judged = fixed.withColumn("base_failed", failed)
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("lost_share") <= MAX_LOST))
 
 
