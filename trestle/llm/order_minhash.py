@@ -16,14 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trestle.llm.store import Store
 from trestle.llm.text_arrays import lower, mix, raw, slices, word_bounds, word_hashes
-from trestle.session import checkpoint_root
 
 SHINGLE = 5
 SIMILARITY = 0.8
 #: Sketches per document, and shingles in each. A pair with a similarity of 0.8 shares none with a chance of 5 in a million.
 SKETCHES = 12
 KEPT = 2
+#: Leaders drawn per sketch and round after the first.
+DRAWS = 16
 
 
 def labelled_shingles(words: np.ndarray) -> np.ndarray:
@@ -116,19 +118,19 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("a").filter(alike), batch.column("b").filter(alike)], ["a", "b"])
 
 
-def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """The least node that each node is linked to over any number of links: node, root.
+def components(links: DataFrame, store: Store) -> DataFrame:
+    """The least node that each linked node is connected to over any number of links: node, root.
 
-    Every round, each node passes the least root it knows along its links and then takes its root's root, so long
-    chains halve. Each round's result is written, which cuts lineage; it ends when no root changes.
+    Every round, each node takes the least root among its neighbours' and then that root's root, so long chains halve.
+    It ends when no root changes.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
-    roots = nodes.select("node", F.col("node").alias("root")).join(both.select(F.col("a").alias("node")).distinct(), "node").checkpoint()
+    both = store.keep(links.select("a", "b").union(links.select("b", "a")).distinct())
+    roots = store.keep(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("root")))
     while True:
         least = both.join(roots, both.b == roots.node).groupBy("a").agg(F.min("root").alias("near"))
         passed = roots.join(least, roots.node == least.a).select("node", F.col("root").alias("old"), F.least("root", "near").alias("root"))
-        jump = passed.select(F.col("node").alias("_of"), F.col("root").alias("_far"))
-        after = passed.join(jump, passed.root == jump._of, "left").select("node", "old", F.least("root", "_far").alias("root")).checkpoint()
+        jump = roots.select(F.col("node").alias("_of"), F.col("root").alias("_far"))
+        after = store.keep(passed.join(jump, passed.root == jump._of, "left").select("node", "old", F.least("root", "_far").alias("root")))
         roots = after.select("node", "root")
         if after.where("root < old").isEmpty():
             return roots
@@ -151,45 +153,53 @@ def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     round finds no new link. A null text equals an empty one, and texts without words are copies of each other. A null id comes last
     in its group. Of repeated rows, one is kept.
     """
-    checkpoint_root(docs.sparkSession)
+    store = Store(docs.sparkSession, "near_duplicates")
+    keep = store.keep
     text = F.coalesce(docs[text_col], F.lit(""))
     source = docs.select(docs[id_col].alias("id"), text.alias("text"), F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(7), text).alias("h2"))
-    rows = source.select("id", "h1", "h2", F.monotonically_increasing_id().alias("_row")).checkpoint()
+    rows = keep(source.select("id", "h1", "h2", F.monotonically_increasing_id().alias("_row")))
     first = F.min(F.struct(F.col("id").isNull().alias("last"), "id", "_row")).alias("first")
-    texts = rows.groupBy("h1", "h2").agg(first).withColumn("node", F.monotonically_increasing_id()).checkpoint()
+    texts = keep(rows.groupBy("h1", "h2").agg(first).withColumn("node", F.monotonically_increasing_id()))
 
     # One row of each text: the row with its least id. Only rows repeated with their id have to be reduced further.
     chosen = texts.select(F.col("first.id").alias("_id"), F.col("h1").alias("g1"), F.col("h2").alias("g2"), "node")
     is_chosen = source.id.eqNullSafe(chosen._id) & (source.h1 == chosen.g1) & (source.h2 == chosen.g2)
     unique = source.join(chosen, is_chosen).select("node", "text")
-    keys = unique.mapInArrow(_sketch_rows, "node long, sketch long").distinct().checkpoint()
+    keys = keep(unique.mapInArrow(_sketch_rows, "node long, sketch long").distinct())
     crowded = keys.groupBy("sketch").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("sketch")
-    groups = keys.join(crowded, "sketch").checkpoint()
-    members = unique.join(groups.select("node").distinct(), "node").dropDuplicates(["node"]).checkpoint()
+    groups = keep(keys.join(crowded, "sketch"))
+    members = keep(unique.join(groups.select("node").distinct(), "node").dropDuplicates(["node"]))
 
-    done = links = None
+    done = None
     roots = texts.select("node", F.col("node").alias("root"))
     turn = 0
     while True:
-        classed = groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        speaker = F.min_by("node", F.xxhash64("sketch", "node", F.lit(turn))) if turn else F.min("node")
-        speakers = classed.groupBy("sketch", "root").agg(speaker.alias("node"))
-        order = F.xxhash64("sketch", "root", F.lit(turn)) if turn else F.col("root")
-        leaders = speakers.groupBy("sketch").agg(F.min_by("node", order).alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
-        met = speakers.join(leaders.select("sketch", "a"), "sketch").where("node != a")
+        classed = groups.join(roots, "node")
+        if turn:
+            classed = classed.withColumn("draw", F.explode(F.sequence(F.lit(turn * DRAWS), F.lit(turn * DRAWS + DRAWS - 1))))
+            speaker, order = F.min_by("node", F.xxhash64("sketch", "node", "draw")), F.xxhash64("sketch", "root", "draw")
+        else:
+            classed = classed.withColumn("draw", F.lit(0))
+            speaker, order = F.min("node"), F.col("root")
+        speakers = classed.groupBy("sketch", "draw", "root").agg(speaker.alias("node"))
+        leaders = speakers.groupBy("sketch", "draw").agg(F.min_by("node", order).alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
+        met = speakers.join(leaders.select("sketch", "draw", "a"), ["sketch", "draw"]).where("node != a")
         pairs = met.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
-        pairs = (pairs if done is None else pairs.join(done, ["a", "b"], "left_anti")).checkpoint()
+        pairs = keep(pairs if done is None else pairs.join(done, ["a", "b"], "left_anti"))
         told = pairs.join(members.withColumnRenamed("node", "b"), "b")
         told = told.join(members.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-        new = told.select("a", "b", "text_a", "text").mapInArrow(_verify, "a long, b long").checkpoint()
+        new = keep(told.select("a", "b", "text_a", "text").mapInArrow(_verify, "a long, b long"))
         if new.isEmpty() and (turn or pairs.isEmpty()):
             break
         done = pairs if done is None else done.union(pairs)
-        links = new if links is None else links.union(new)
-        roots = components(texts, links)
+        # Only the classes that the new links join change their roots.
+        root_of = lambda c: roots.select(F.col("node").alias(c), F.col("root").alias(f"_{c}"))
+        joined = new.join(root_of("a"), "a").join(root_of("b"), "b").select(F.col("_a").alias("a"), F.col("_b").alias("b"))
+        moved = components(joined.where("a != b"), store).select(F.col("node").alias("root"), F.col("root").alias("_to"))
+        roots = keep(roots.join(moved, "root", "left").select("node", F.coalesce("_to", "root").alias("root")))
         turn += 1
 
-    least = texts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).select("h1", "h2", "root", "first")
+    least = texts.join(roots, "node").select("h1", "h2", "root", "first")
     groups_of = least.groupBy("root").agg(F.min("first").alias("best"))
     named = least.join(groups_of, "root").select("h1", "h2", "best")
     return rows.join(named, ["h1", "h2"]).select("id", "h1", "h2", F.col("best.id").alias("class_id"), (F.col("_row") == F.col("best._row")).alias("kept"))
