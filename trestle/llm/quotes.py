@@ -44,7 +44,7 @@ def passages(messages: DataFrame) -> DataFrame:
         F.filter(F.split(F.array_join(grown, "\n"), "\u0001"), lambda r: r.contains("\u0002")),
         lambda r: F.struct(F.substring_index(r, "\u0002", 1).cast("int").alias("level"), _normal(F.substring_index(r, "\u0002", -1)).alias("text")),
     )
-    own = F.trim(F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["line"]), "\n"))
+    own = F.btrim(F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["line"]), "\n"), F.lit(" \t\r\n"))
     hashed = F.transform(F.filter(runs, lambda r: r["text"] != ""), lambda r: F.struct(r["level"].alias("level"), F.xxhash64(r["text"]).alias("passage")))
     return leveled.select("id", "sent", own.alias("own"), hashed.alias("runs"))
 
