@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trestle.schema import Field, snake
+from trestle.schema import COLUMN_NUMBERS, Field, snake
 
 UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
 EMAIL_PATTERN = r"^[^\s@]+@[^\s@]+\.[^\s@]+$"
@@ -139,6 +139,11 @@ def _field_checks_sql(x: str, f: Field, path: str, with_dates: bool) -> list[str
             out.append(_violation_sql(path, "nonnegative", f"{ok} AND {d} < 0"))
         if f.integer:
             out.append(_violation_sql(path, "integer", f"{ok} AND {d} != floor({d})"))
+        if with_dates:
+            exact = f"try_variant_get({x}, '$', 'decimal(38,18)')"
+            precision, scale = COLUMN_NUMBERS.get(f.name, (9, 0) if f.integer else (18, 2))
+            fits = f"try_cast(round({exact}, {scale}) AS decimal({precision},{scale}))"
+            out.append(_violation_sql(path, "size", f"{ok} AND {fits} IS NULL"))
         if f.percent:
             out.append(_violation_sql(path, "range", f"{ok} AND ({d} < 0 OR {d} > 100)"))
     return [c for c in out if c is not None]
@@ -182,8 +187,8 @@ def violations(v: str, fields: tuple[Field, ...], with_dates: bool = True) -> Co
     """Every rule the body in column ``v`` breaks, as array<struct<field, rule>>.
 
     A body that is not a JSON object breaks exactly one rule, 'malformed'.
-    with_dates adds the 'date' rule for YYYY-MM-DD fields, which the write
-    operators enforce on top of the request-schema rules. The rules are
+    with_dates adds the 'date' rule for YYYY-MM-DD fields and the 'size' rule for
+    numbers too large for their column, which the write operators enforce on top of the request-schema rules. The rules are
     emitted as one SQL expression, so Spark parses and analyses them once.
     """
     return F.expr(violations_sql(v, fields, with_dates))

@@ -5,11 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def live(df_col_prefix: str | None = None) -> Column:
-    """Predicate for rows that are not soft-deleted."""
-    name = "deleted_at" if df_col_prefix is None else f"{df_col_prefix}.deleted_at"
-    return F.col(name).isNull()
+from trestle.session import checkpoint_root
 
 
 def utc_date(ts: Column) -> Column:
@@ -40,27 +36,22 @@ def stable_id(*parts: Column) -> Column:
     )
 
 
-def position_by(*order: Column, partition: list[str] | None = None) -> Column:
-    """1-based position under an ordering, within optional partition keys."""
-    from pyspark.sql.window import Window
-
-    w = Window.orderBy(*order) if partition is None else Window.partitionBy(*partition).orderBy(*order)
-    return F.row_number().over(w)
-
-
 def global_position(df, order: list[Column], name: str = "position"):
     """Add a 1-based position over a total order without funnelling rows into one task.
 
     The frame is range-partitioned by the sort; each row's position is its
     index inside its partition plus the row count of all earlier partitions.
     Only the per-partition counts (one row per partition) are joined back.
-    The order must be total (end it with a unique key) so that it is
-    deterministic when recomputed.
+    The sorted rows are stored once with their partition and index, and both
+    the counts and the result are read from that copy: a second sort could cut
+    the partitions elsewhere. End the order with a unique key, or ties are
+    numbered arbitrarily.
     """
     sorted_df = df.orderBy(*order)
+    checkpoint_root(df.sparkSession)
     tagged = sorted_df.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    )
+    ).checkpoint()
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     from pyspark.sql.window import Window
 

@@ -130,6 +130,29 @@ def _items(s: Column) -> Column:
     return F.when(B.kind(x) == "array", F.variant_get(x, "$", "array<variant>"))
 
 
+def boq_document(boqs: DataFrame, sections: DataFrame, items: DataFrame) -> DataFrame:
+    """One document per live estimate with its live sections and their live lines, both in order.
+
+    Lines are grouped to one array per section and sections to one array per
+    estimate before they are joined, so no join multiplies rows. An empty
+    section has an empty array of lines, an estimate without sections none.
+    """
+
+    def nested(rows: DataFrame, key: str, name: str, order: list[str], drop: set[str]) -> DataFrame:
+        fields = [c for c in rows.columns if c not in drop | {key, "deleted_at"}]
+        entry = F.struct(*[F.col(c).alias(f"_{k}") for k, c in enumerate(order)], F.struct(*fields).alias("row"))
+        return rows.groupBy(key).agg(F.transform(F.sort_array(F.collect_list(entry)), lambda x: x["row"]).alias(name))
+
+    def attached(parents: DataFrame, children: DataFrame, key: str, name: str) -> DataFrame:
+        joined = parents.join(children, key, "left")
+        return joined.withColumn(name, F.coalesce(name, F.array().cast(children.schema[name].dataType)))
+
+    live = [x.where(F.col("deleted_at").isNull()) for x in (boqs, sections, items)]
+    lines = nested(live[2], "section_id", "items", ["item_order", "item_id"], set())
+    parts = nested(attached(live[1], lines, "section_id", "items"), "boq_id", "sections", ["sort_order", "section_id"], set())
+    return attached(live[0], parts, "boq_id", "sections").drop("deleted_at")
+
+
 def flatten_boq(commands: DataFrame) -> DataFrame:
     """Unnest the sections and lines of create and revise requests into flat rows.
 

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from trestle.functions import body as B
 from trestle.schema import ACTION_FIELDS
+from trestle.session import checkpoint_root
 from trestle.sources.commands import authorization, distinct_requests
 
 REJECT_COLUMNS = ["seq", "action", "reason_code", "reason"]
@@ -159,15 +160,14 @@ def first_per_key(df: DataFrame, key: Column | str, code: str = "409", label: st
     )
 
 
-def first_per_keys_in_order(df: DataFrame, keys: list[tuple[str, str, str]], max_rounds: int = 64) -> DataFrame:
+def first_per_keys_in_order(df: DataFrame, keys: list[tuple[str, str, str]]) -> DataFrame:
     """Accept, in seq order, each pending row that no earlier accepted row shares a key with.
 
     ``keys`` is a list of (column, reason code, reason). A row that is the
     lowest pending seq under all its keys is certainly accepted, and pending
     rows sharing a key with it are refused; repeating this reaches the
-    sequential result, one Spark job per round. Rounds are few: each
-    accepts at least the lowest pending seq, and in practice all
-    non-conflicting rows at once.
+    sequential result. Each round settles at least the lowest pending seq, and
+    in practice all non-conflicting rows at once; it goes on until none is left.
     """
     spark = df.sparkSession
     pending = df.where(F.col("reason_code").isNull()).select("seq", *[k for k, _, _ in keys])
@@ -180,7 +180,7 @@ def first_per_keys_in_order(df: DataFrame, keys: list[tuple[str, str, str]], max
             out = first_per_key(out, k, code, label)
         return out
     refused_parts: list[DataFrame] = []
-    for _ in range(max_rounds):
+    while True:
         cur = pending
         winners = cur
         for k, _, _ in keys:
@@ -219,14 +219,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Cut lineage in iterative plans with a reliable checkpoint when the cluster names a folder."""
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            return df
-        sc.setCheckpointDir(folder)
+    """Cut lineage with a reliable checkpoint in the shared folder."""
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
@@ -249,7 +243,3 @@ def fold_sorted(
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parted = df.repartition(n, key).sortWithinPartitions(key, *order)
     return parted.mapInPandas(step, schema)
-
-
-def empty_rejections(df: DataFrame) -> DataFrame:
-    return df.sparkSession.createDataFrame([], "seq bigint, action string, reason_code string, reason string")

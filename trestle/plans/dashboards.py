@@ -95,6 +95,7 @@ def all_writes(spark: SparkSession, path: str) -> dict[str, WriteResult]:
         "create_boqs": boq.create_boqs(c, t["projects"], t["boqs"]),
         "revise_boqs": boq.revise_boqs(c, t["boqs"]),
         "submit_boqs": boq.submit_boqs(c, t["boqs"]),
+        "review_boqs": boq.review_requests(c, t["boqs"]),
         "approve_boqs": boq.approve_boqs(c, t["boqs"]),
         "send_boqs": boq.send_boqs(c, t["boqs"]),
         "raise_purchase_requests": procurement.raise_purchase_requests(

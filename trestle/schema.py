@@ -281,6 +281,13 @@ def _boq_sections() -> Field:
 
 
 # Body fields per action, in camelCase as requests send them.
+#: Precision and scale of the columns that keep request numbers; other numbers are money, decimal(18,2).
+COLUMN_NUMBERS = {
+    **dict.fromkeys(("quantity", "quantityRequested", "quantityOrdered", "quantityReceived", "acceptedQuantity", "quantityIssued"), (14, 3)),
+    **dict.fromkeys(("unitCost", "sellingPrice", "unitPrice"), (18, 4)),
+    "exchangeRate": (14, 6),
+}
+
 ACTION_FIELDS: dict[str, tuple[Field, ...]] = {
     "create_project": (
         Field("projectCode", min_length=2),

@@ -1,9 +1,8 @@
 """Where jobs keep checkpoints and intermediate tables.
 
 Everything goes under the shared folder the cluster names in
-``spark.checkpoint.dir``. Only when that setting is absent (a local
-session, as in tests) is one chosen under the session's warehouse folder,
-which on a cluster is shared storage as well.
+``spark.checkpoint.dir``. Only a local session may leave it unset; then one
+is chosen under the session's warehouse folder.
 """
 
 from __future__ import annotations
@@ -16,6 +15,8 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         folder = f"{warehouse.rstrip('/')}/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", folder)
@@ -50,4 +51,5 @@ def cluster_settings(input_bytes: int, executor_cores: int, executors: int) -> d
         "spark.sql.files.maxPartitionBytes": str(target),
         "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }

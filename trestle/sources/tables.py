@@ -112,7 +112,3 @@ def write_json(df: DataFrame, target: str) -> str:
     """Export rows, nested ones included, as JSON lines keeping null fields."""
     df.write.mode("errorifexists").option("ignoreNullFields", "false").json(target)
     return target
-
-
-def declared_ddl(name: str) -> str:
-    return TABLE_DDL[name]

@@ -218,10 +218,10 @@ def start_audit_capture(stream: DataFrame, projects: DataFrame, checkpoint: str,
 
 
 def _prior_audit(spark: SparkSession, sink: str, batch_id: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(sink)
-    except Exception:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(sink)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
         return None
+    df = spark.read.parquet(sink)
     return df.where(F.col("batch_id") < batch_id)
 
 
