@@ -97,7 +97,7 @@ class WarcReader(DataSourceReader):
         store, _ = _store(self.path)
         rows, size = [], 0
         with store.open_input_file(partition.path) as raw:
-            for row in self._records(gzip.GzipFile(fileobj=raw) if partition.path.endswith(".gz") else io.BufferedReader(raw)):
+            for row in self._records(gzip.GzipFile(fileobj=io.BufferedReader(raw)) if partition.path.endswith(".gz") else io.BufferedReader(raw)):
                 rows.append(row)
                 size += len(row[-1] or b"")
                 if len(rows) == ROWS or size >= BYTES:
@@ -151,9 +151,9 @@ class WarcWriter(DataSourceArrowWriter):
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         store, root = _store(self.path)
         store.create_dir(root, recursive=True)
-        name = f"{uuid.uuid4().hex}.warc"
+        name = f"{uuid.uuid4().hex}.warc.gz"
         now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-        with store.open_output_stream(f"{root}/{name}") as out:
+        with store.open_output_stream(f"{root}/{name}", compression=None) as out:
             for batch in iterator:
                 for row in batch.to_pylist():
                     payload = row["payload"] or b""
@@ -161,7 +161,8 @@ class WarcWriter(DataSourceArrowWriter):
                     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {row['payload_bytes']}\r\n\r\n".encode()
                     head = [f"{h}: {' '.join(row[c].split())}" for c, h in FIELDS.items() if row[c] is not None]
                     head += [f"WARC-Date: {now}", "Content-Type: application/http; msgtype=response", f"Content-Length: {len(http) + len(payload)}"]
-                    out.write("\r\n".join(["WARC/1.1", *head, "\r\n"]).encode() + http + payload + b"\r\n\r\n")
+                    # Each record is compressed alone, as readers of archives expect.
+                    out.write(gzip.compress("\r\n".join(["WARC/1.1", *head, "\r\n"]).encode() + http + payload + b"\r\n\r\n", 4))
         return Written(name)
 
     def commit(self, messages: list[Written | None]) -> None:
