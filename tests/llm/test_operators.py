@@ -196,11 +196,12 @@ def test_conversation_from_nested_quotes(spark):
         (4, 40, "Other matter"),
         (5, 50, "> nobody wrote this\nReally?"),
         (6, None, None),
+        (7, 70, "Other matter\n> Other matter"),
     ]
     got = quotes.conversations(spark.createDataFrame(rows, "message_id long, sent long, text string")).collect()
     thread = [(r.conversation_id, r.depth, r.message_id, r.parent_id, r.text) for r in got]
     assert thread[:3] == [(1, 0, 1, None, "Shall we meet?"), (1, 1, 2, 1, "Yes, at noon."), (1, 2, 3, 2, "Fine.")]
-    assert [t[:4] for t in thread[3:]] == [(4, 0, 4, None), (5, 0, 5, None), (6, 0, 6, None)]
+    assert [t[:4] for t in thread[3:]] == [(4, 0, 4, None), (4, 1, 7, 4), (5, 0, 5, None), (6, 0, 6, None)]
 
 
 @pytest.mark.parametrize("operator", [

@@ -63,12 +63,13 @@ def authors(parsed: DataFrame) -> DataFrame:
     written = F.when(F.col("level") == 0, F.struct("sent", "id"))
     rows = runs.withColumn("cell", F.floor((F.col("sent") - F.lit(low or 0)) / width)).withColumn("written", written)
     last = F.last("written", ignorenulls=True)
-    near = last.over(Window.partitionBy("passage", "cell").orderBy("sent", "id").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    # A message's quotations come before its own words, so one that repeats what it quotes is not its own author.
+    earlier = Window.partitionBy("passage", "cell").orderBy("sent", "id", F.col("level") == 0).rowsBetween(Window.unboundedPreceding, -1)
+    near = last.over(earlier)
     before = Window.partitionBy("passage").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     cells = rows.groupBy("passage", "cell").agg(F.max("written").alias("written")).withColumn("far", last.over(before)).select("passage", "cell", "far")
     found = rows.withColumn("near", near).where("level > 0").join(cells, ["passage", "cell"])
-    author = F.when(F.col("near.id") != F.col("id"), F.col("near")).otherwise(F.col("far"))
-    return found.withColumn("author", author).where("author is not null and author.id != id").select("id", "level", "author")
+    return found.withColumn("author", F.coalesce("near", "far")).where("author is not null").select("id", "level", "author")
 
 
 def conversations(messages: DataFrame, id_col: str = "message_id", sent_col: str = "sent", text_col: str = "text") -> DataFrame:
@@ -84,12 +85,14 @@ def conversations(messages: DataFrame, id_col: str = "message_id", sent_col: str
     parsed = passages(rows).checkpoint()
     reply = authors(parsed).groupBy("id").agg(F.max(F.struct(-F.col("level"), F.col("author"))).alias("best")).select("id", F.col("best.author.id").alias("parent"))
     links = reply.checkpoint()
-    # Each message knows an ancestor and the steps to it; asking that ancestor for its own doubles the steps.
-    paths = parsed.select("id").join(links, "id", "left").select("id", F.coalesce("parent", "id").alias("root"), F.col("parent").isNotNull().cast("int").alias("depth")).checkpoint()
-    while True:
-        above = paths.where("depth > 0").select(F.col("id").alias("root"), F.col("root").alias("_root"), F.col("depth").alias("_depth"))
-        if paths.join(above, "root", "left_semi").isEmpty():
-            break
-        paths = paths.join(above, "root", "left").select("id", F.coalesce("_root", "root").alias("root"), (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth")).checkpoint()
+    # Each message knows an ancestor and the steps to it; asking that ancestor for its own doubles the steps. Messages
+    # that know their conversation's first one are settled and only answer.
+    start = parsed.select("id").join(links, "id", "left")
+    paths = start.select("id", F.coalesce("parent", "id").alias("root"), F.col("parent").isNotNull().cast("int").alias("depth"), F.col("parent").isNull().alias("settled")).checkpoint()
+    while not paths.where("not settled").isEmpty():
+        above = paths.select(F.col("id").alias("root"), F.col("root").alias("_root"), F.col("depth").alias("_depth"), F.col("settled").alias("_settled"))
+        moved = paths.where("not settled").join(above, "root").select("id", F.col("_root").alias("root"), (F.col("depth") + F.col("_depth")).alias("depth"), F.col("_settled").alias("settled"))
+        paths = paths.where("settled").unionByName(moved).checkpoint()
+    paths = paths.drop("settled")
     told = parsed.join(links, "id", "left").join(paths, "id")
     return told.select(F.col("root").alias("conversation_id"), "depth", F.col("id").alias("message_id"), F.col("parent").alias("parent_id"), "sent", F.col("own").alias("text")).orderBy("conversation_id", "depth", "sent", "message_id")
