@@ -166,6 +166,15 @@ def test_near_copies_share_a_class(spark):
     assert rows == {0: (0, True), 1: (1, True), 2: (0, False), 3: (0, False), 4: (4, True), 5: (4, False), 6: (6, True), 7: (6, False)}
 
 
+def test_near_copies_meet_among_many_texts_on_one_template(spark):
+    # Any two texts have a similarity of 0.78. Every tenth one shares ten more words with its copy, which makes 0.83.
+    template, own = " ".join(prose(20, 266).split()), lambda seed, n: " ".join(prose(seed, n).split())
+    pages = [f"{template} {own(1000 + i, 10)} {own(3000 + i, 28)}" for i in range(600)]
+    copies = {i: f"{template} {own(1000 + i, 10)} {own(5000 + i, 28)}" for i in range(0, 600, 10)}
+    got = order_minhash.near_duplicates(docs(spark, [*pages, *copies.values()])).collect()
+    assert {r.doc_id: r.class_id for r in got} == {**{i: i for i in range(600)}, **{600 + k: i for k, i in enumerate(copies)}}
+
+
 def test_repeated_passage_goes_from_the_later_text(spark):
     passage = prose(8, 70).replace("\n", " ")
     texts = [f"{prose(9, 60)} {passage} {prose(10, 60)}", f"{prose(11, 77)} {passage} {prose(12, 40)}", prose(13, 200), None]

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trestle.llm.store import Store
@@ -24,8 +24,8 @@ SIMILARITY = 0.8
 #: Sketches per document, and shingles in each. A pair with a similarity of 0.8 shares none with a chance of 5 in a million.
 SKETCHES = 12
 KEPT = 2
-#: Leaders drawn per sketch and round after the first.
-DRAWS = 16
+#: Texts of different classes with a common sketch are paired outright if that makes so many pairs per text at most.
+FEW_PAIRS = 4
 
 
 def labelled_shingles(words: np.ndarray) -> np.ndarray:
@@ -118,6 +118,56 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("a").filter(alike), batch.column("b").filter(alike)], ["a", "b"])
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        found = [labelled_shingles(words) for words in word_arrays(batch.column("text"))]
+        sizes = np.array([len(x) for x in found])
+        nodes = np.repeat(batch.column("node").to_numpy(), sizes)
+        yield pa.record_batch([pa.array(nodes), pa.array(np.repeat(sizes, sizes)), pa.array(np.concatenate(found).view(np.int64))], ["node", "size", "shingle"])
+
+
+def _across(rows: DataFrame, key: str, alike: Column | None = None) -> DataFrame:
+    """Pairs a, b of the nodes that have a key in common and different roots; a is from the rows marked small.
+
+    Classes are paired before their members, so a large class costs nothing by itself.
+    """
+    side = lambda of, n: of.select(key, *(F.col(c).alias(f"{c}_{n}") for c in of.columns if c not in (key, "small")))
+    small, large = side(rows.where("small"), "a"), side(rows, "b")
+    classes_of = small.select(key, "root_a").distinct().join(large.select(key, "root_b").distinct(), key).where("root_a != root_b")
+    pairs = classes_of.join(small, [key, "root_a"]).join(large, [key, "root_b"])
+    pairs = pairs if alike is None else pairs.where(alike)
+    return pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
+
+
+def remaining_pairs(groups: DataFrame, roots: DataFrame, members: DataFrame, store: Store) -> DataFrame:
+    """Every pair a, b of texts with a common sketch and different roots that can still be alike.
+
+    Where a sketch has many such pairs, its texts are paired by their rare shingles. All texts order their shingles
+    alike, those that the fewest texts have first. If the first shingle that two texts share has the place i in one,
+    they share no more than that text has from i on. So a pair is left out only if it cannot reach SIMILARITY.
+    """
+    classed = groups.join(roots, "node")
+    sizes = classed.groupBy("sketch", "root").agg(F.count(F.lit(1)).alias("n"))
+    sizes = sizes.groupBy("sketch").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same")).where("n * n > same")
+    open_ = store.keep(classed.join(sizes.select("sketch", (F.col("n") * F.col("n") - F.col("same") <= 2 * FEW_PAIRS * F.col("n")).alias("few")), "sketch"))
+    few = _across(open_.where("few").select("sketch", "node", "root", F.lit(True).alias("small")), "sketch")
+
+    crowd = members.join(open_.where("not few").select("node").distinct(), "node", "left_semi")
+    shingles = store.keep(crowd.select("node", "text").mapInArrow(_shingle_rows, "node long, size long, shingle long"))
+    common = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    told = shingles.join(common, "shingle")
+    in_text = Window.partitionBy("node")
+    # Shingles that no other text has come first and are not listed.
+    place = F.col("size") - F.count(F.lit(1)).over(in_text) + F.row_number().over(in_text.orderBy("times", "shingle")) - 1
+    left = told.withColumn("left", F.col("size") - place).where(F.col("left") >= SIMILARITY * F.col("size") - 1e-6)
+    share = SIMILARITY / (1 + SIMILARITY)
+    # The shorter text of a pair has to share more of its shingles than the longer one.
+    left = left.withColumn("small", F.col("left") >= 2 * share * F.col("size") - 1e-6)
+    left = store.keep(left.join(roots, "node").select("shingle", "node", "root", "size", "left", "small"))
+    enough = (F.col("size_a") <= F.col("size_b")) & (F.least("left_a", "left_b") >= share * (F.col("size_a") + F.col("size_b")) - 1e-6)
+    return few.union(_across(left, "shingle", enough)).distinct()
+
+
 def components(links: DataFrame, store: Store) -> DataFrame:
     """The least node that each linked node is connected to over any number of links: node, root.
 
@@ -148,9 +198,9 @@ def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     """One row per document: id, the digests h1 and h2 of its text, class_id and kept.
 
     Texts are alike if they share at least SIMILARITY of their five-word shingles in the same order, letter case
-    aside. Among the texts with a common sketch, each is compared with one leader. As long as such texts are still in
-    different classes, the classes are compared again, with speakers and leaders drawn anew for each sketch, until a
-    round finds no new link. A null text equals an empty one, and texts without words are copies of each other. A null id comes last
+    aside. Among the texts with a common sketch, each is compared with one leader. The classes are compared again, with
+    speakers and leaders drawn anew for each sketch, until a round finds no new link. Then every pair with a common
+    sketch that is still in different classes is compared, unless its rare shingles rule it out. A null text equals an empty one, and texts without words are copies of each other. A null id comes last
     in its group. Of repeated rows, one is kept.
     """
     store = Store(docs.sparkSession, "near_duplicates")
@@ -170,34 +220,42 @@ def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     groups = keep(keys.join(crowded, "sketch"))
     members = keep(unique.join(groups.select("node").distinct(), "node").dropDuplicates(["node"]))
 
+    def compare(pairs: DataFrame) -> DataFrame:
+        told = pairs.join(members.withColumnRenamed("node", "b"), "b")
+        told = told.join(members.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+        return keep(told.select("a", "b", "text_a", "text").mapInArrow(_verify, "a long, b long"))
+
+    def united(roots: DataFrame, new: DataFrame) -> DataFrame:
+        # Only the classes that the new links join change their roots.
+        root_of = lambda c: roots.select(F.col("node").alias(c), F.col("root").alias(f"_{c}"))
+        joined = new.join(root_of("a"), "a").join(root_of("b"), "b").select(F.col("_a").alias("a"), F.col("_b").alias("b"))
+        moved = components(joined.where("a != b"), store).select(F.col("node").alias("root"), F.col("root").alias("_to"))
+        return keep(roots.join(moved, "root", "left").select("node", F.coalesce("_to", "root").alias("root")))
+
     done = None
     roots = texts.select("node", F.col("node").alias("root"))
     turn = 0
     while True:
         classed = groups.join(roots, "node")
         if turn:
-            classed = classed.withColumn("draw", F.explode(F.sequence(F.lit(turn * DRAWS), F.lit(turn * DRAWS + DRAWS - 1))))
-            speaker, order = F.min_by("node", F.xxhash64("sketch", "node", "draw")), F.xxhash64("sketch", "root", "draw")
+            speaker, order = F.min_by("node", F.xxhash64("sketch", "node", F.lit(turn))), F.xxhash64("sketch", "root", F.lit(turn))
         else:
-            classed = classed.withColumn("draw", F.lit(0))
             speaker, order = F.min("node"), F.col("root")
-        speakers = classed.groupBy("sketch", "draw", "root").agg(speaker.alias("node"))
-        leaders = speakers.groupBy("sketch", "draw").agg(F.min_by("node", order).alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
-        met = speakers.join(leaders.select("sketch", "draw", "a"), ["sketch", "draw"]).where("node != a")
+        speakers = classed.groupBy("sketch", "root").agg(speaker.alias("node"))
+        leaders = speakers.groupBy("sketch").agg(F.min_by("node", order).alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
+        met = speakers.join(leaders.select("sketch", "a"), "sketch").where("node != a")
         pairs = met.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
         pairs = keep(pairs if done is None else pairs.join(done, ["a", "b"], "left_anti"))
-        told = pairs.join(members.withColumnRenamed("node", "b"), "b")
-        told = told.join(members.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-        new = keep(told.select("a", "b", "text_a", "text").mapInArrow(_verify, "a long, b long"))
+        new = compare(pairs)
+        done = pairs if done is None else done.union(pairs)
         if new.isEmpty() and (turn or pairs.isEmpty()):
             break
-        done = pairs if done is None else done.union(pairs)
-        # Only the classes that the new links join change their roots.
-        root_of = lambda c: roots.select(F.col("node").alias(c), F.col("root").alias(f"_{c}"))
-        joined = new.join(root_of("a"), "a").join(root_of("b"), "b").select(F.col("_a").alias("a"), F.col("_b").alias("b"))
-        moved = components(joined.where("a != b"), store).select(F.col("node").alias("root"), F.col("root").alias("_to"))
-        roots = keep(roots.join(moved, "root", "left").select("node", F.coalesce("_to", "root").alias("root")))
+        roots = united(roots, new)
         turn += 1
+    # The draws only make large classes early. What they left apart is compared pair by pair.
+    rest = compare(remaining_pairs(groups, roots, members, store).join(done, ["a", "b"], "left_anti"))
+    if not rest.isEmpty():
+        roots = united(roots, rest)
 
     least = texts.join(roots, "node").select("h1", "h2", "root", "first")
     groups_of = least.groupBy("root").agg(F.min("first").alias("best"))
