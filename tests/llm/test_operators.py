@@ -186,6 +186,16 @@ def test_repeated_passage_goes_from_the_later_text(spark):
     assert len(left[1]) < len(texts[1]) - len(passage) / 2
 
 
+def test_phrases_of_different_texts_are_no_passage(spark):
+    # Each part of the last text's middle stands in some earlier text, but none has more than 100 bytes of it in a row.
+    middle = prose(30, 60).replace("\n", " ")[:400]
+    texts = [f"{prose(100 + i, 60)} {middle[i : i + 100]} {prose(600 + i, 60)}" for i in range(0, 301, 6)]
+    texts.append(f"{prose(31, 60)} {middle} {prose(32, 60)}")
+    source = docs(spark, texts)
+    assert {r.doc_id for r in chunk_dedup.repeated_passages(source).collect()} <= set(range(len(texts) - 1))
+    assert {r.doc_id: r.text for r in chunk_dedup.remove_repeats(source).collect()}[len(texts) - 1] == texts[-1]
+
+
 def test_archives_store_equal_payloads_once(spark, tmp_path):
     rows = [(3, "u3", "same ü"), (1, "u1", "same ü"), (2, "u\r\n2", None), (4, "u4", ""), (1, "u1", "same ü")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")

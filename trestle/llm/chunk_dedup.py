@@ -1,8 +1,8 @@
 """Passages that repeat across documents, found by content-defined chunking.
 
 A gear hash rolls over the bytes of each text. A chunk ends where that hash is the largest nearby, so the same
-passage is cut in the same places wherever it stands, whatever was inserted before it. Chunks are compared by digest;
-runs of chunks that an earlier document has are repeated passages.
+passage is cut in the same places wherever it stands, whatever was inserted before it. Stretches of several chunks are
+compared by digest, so that phrases from different documents do not add up to a passage.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from trestle.llm.text_arrays import SPACES, mix, raw, slices, word_hashes
 
 #: A chunk ends at the largest hash within so many bytes on either side, so chunks have at least one byte more.
 REACH = 16
-#: Shorter runs of repeated chunks are figures of speech: about 20 words.
+#: Shorter repetitions are figures of speech: about 20 words.
 LEAST_BYTES = 110
 #: One random number for each byte.
 GEAR = mix(np.arange(256, dtype=np.uint64), 0x5851F42D4C957F2D)
@@ -48,13 +48,30 @@ def cuts(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero((rolled > before) & (rolled >= after)) + 1
 
 
-def chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The chunks of each text: its columns but the text, then digest, start and end in bytes of UTF-8."""
+def stretches(ends: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of the shortest runs of whole chunks with LEAST_BYTES, from each chunk on and back from each.
+
+    ends are the ends of all chunks, and offsets those of the texts. No run leaves its text.
+    """
+    borders = np.concatenate([[0], ends])
+    text = np.searchsorted(offsets, borders[:-1], "right") - 1
+    on = np.searchsorted(borders, borders[:-1] + LEAST_BYTES)
+    fits = on < len(borders)
+    fits[fits] = borders[on[fits]] <= offsets[text[fits] + 1]
+    back = np.searchsorted(borders, borders[1:] - LEAST_BYTES, "right") - 1
+    held = back >= 0
+    held[held] = borders[back[held]] >= offsets[text[held]]
+    places = np.arange(len(ends))
+    runs = np.unique(np.concatenate([places[fits] * len(borders) + on[fits], back[held] * len(borders) + places[held] + 1]))
+    return borders[runs // len(borders)], borders[runs % len(borders)]
+
+
+def stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stretches of each text: its columns but the text, then digest, start and end in bytes of UTF-8."""
     for batch in slices(batches):
         data, offsets = raw(batch.column("text"))
         ends = np.unique(np.concatenate([cuts(data), offsets[1:]])) if len(data) else offsets[:0]
-        ends = ends[ends > 0]
-        starts = np.concatenate([[0], ends[:-1]]).astype(np.int64) if len(ends) else ends
+        starts, ends = stretches(ends[ends > 0], offsets)
         text = np.searchsorted(offsets, starts, "right") - 1
         digests = word_hashes(data, starts, ends)
         columns = {n: batch.column(n).take(pa.array(text)) for n in batch.schema.names if n != "text"}
@@ -66,24 +83,25 @@ def chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages that a document with a lesser id has as well: id_col, text_hash, start, end, first_id.
 
-    start and end count bytes of UTF-8; first_id is the least document that has one of the passage's chunks.
+    start and end count bytes of UTF-8; first_id is the least document that has the passage's stretches of LEAST_BYTES.
+    Where that document changes, another passage starts, which may overlap the one before.
     Repetition within a document is left alone, and so are rows repeated with their id. A null id counts as the last.
     Null and empty texts have no passages.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("text_hash"), docs[text_col].alias("text"))
     where = "digest long, start int, end int"
-    chunks = texts.select("id", "text").mapInArrow(chunk_rows, f"id {kind}, {where}")
-    seen = chunks.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("_last"), F.max(F.col("id").isNull().cast("int")).alias("_null"))
+    found = texts.select("id", "text").mapInArrow(stretch_rows, f"id {kind}, {where}")
+    seen = found.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("_last"), F.max(F.col("id").isNull().cast("int")).alias("_null"))
     shared = seen.where((F.col("first_id") != F.col("_last")) | (F.col("first_id").isNotNull() & (F.col("_null") == 1))).select("digest", "first_id")
 
-    later = texts.mapInArrow(chunk_rows, f"id {kind}, text_hash long, {where}").join(shared, "digest")
+    later = texts.mapInArrow(stretch_rows, f"id {kind}, text_hash long, {where}").join(shared, "digest")
     later = later.where(F.col("id").isNull() | (F.col("id") != F.col("first_id"))).groupBy("id", "text_hash", "start", "end").agg(F.min("first_id").alias("first_id"))
-    in_text = Window.partitionBy("id", "text_hash").orderBy("start")
-    opens = ~F.lag("end").over(in_text).eqNullSafe(F.col("start"))
-    runs = later.withColumn("_opens", opens.cast("int")).withColumn("_run", F.sum("_opens").over(in_text))
-    runs = runs.groupBy("id", "text_hash", "_run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_id").alias("first_id"))
-    return runs.where(F.col("end") - F.col("start") >= LEAST_BYTES).select(F.col("id").alias(id_col), "text_hash", "start", "end", "first_id")
+    by_first = Window.partitionBy("id", "text_hash", "first_id").orderBy("start", "end")
+    reached = F.max("end").over(by_first.rowsBetween(Window.unboundedPreceding, -1))
+    runs = later.withColumn("_opens", (reached.isNull() | (F.col("start") >= reached)).cast("int")).withColumn("_run", F.sum("_opens").over(by_first))
+    runs = runs.groupBy("id", "text_hash", "first_id", "_run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return runs.select(F.col("id").alias(id_col), "text_hash", "start", "end", "first_id")
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
