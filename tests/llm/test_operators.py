@@ -196,6 +196,16 @@ def test_phrases_of_different_texts_are_no_passage(spark):
     assert {r.doc_id: r.text for r in chunk_dedup.remove_repeats(source).collect()}[len(texts) - 1] == texts[-1]
 
 
+def test_repeated_passage_without_spaces_goes(spark):
+    r = random.Random(70)
+    signs = lambda n: "".join(chr(r.randint(0x4E00, 0x9FA5)) for _ in range(n))
+    passage, before, after = signs(200), signs(100), signs(100)
+    texts = [signs(100) + passage + signs(100), before + passage + after]
+    left = {r.doc_id: r.text for r in chunk_dedup.remove_repeats(docs(spark, texts)).collect()}
+    assert left[0] == texts[0] and left[1].startswith(before) and left[1].endswith(after)
+    assert len(left[1]) < 300
+
+
 def test_archives_store_equal_payloads_once(spark, tmp_path):
     rows = [(3, "u3", "same ü"), (1, "u1", "same ü"), (2, "u\r\n2", None), (4, "u4", ""), (1, "u1", "same ü")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")

@@ -20,6 +20,8 @@ from trestle.llm.text_arrays import SPACES, mix, raw, slices, word_hashes
 REACH = 16
 #: Shorter repetitions are figures of speech: about 20 words.
 LEAST_BYTES = 110
+#: A border moves so many bytes at most to spare a word; longer runs without white space are cut between characters.
+WORD_BYTES = 64
 #: One random number for each byte.
 GEAR = mix(np.arange(256, dtype=np.uint64), 0x5851F42D4C957F2D)
 
@@ -104,20 +106,33 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return runs.select(F.col("id").alias(id_col), "text_hash", "start", "end", "first_id")
 
 
+def _whole_words(data: bytes, start: int, end: int) -> tuple[int, int]:
+    """The span without the words that it cuts in two, or without the cut characters where no white space is near."""
+    first = next((i for i in range(start, min(start + WORD_BYTES, end)) if i == 0 or SPACES[data[i - 1]]), None)
+    last = next((i for i in range(end, max(end - WORD_BYTES, start), -1) if i == len(data) or SPACES[data[i]]), None)
+    while first is None and start < end and data[start] & 0xC0 == 0x80:
+        start += 1
+    while last is None and start < end < len(data) and data[end] & 0xC0 == 0x80:
+        end -= 1
+    return start if first is None else first, end if last is None else last
+
+
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
         for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
             if spans:
                 data, parts, at = text.encode(), [], 0
+                joined: list[list[int]] = []
                 for start, end in sorted((s["start"], s["end"]) for s in spans):
-                    # Whole words only: a word that the passage cuts in two stays.
-                    while start > 0 and start < end and not SPACES[data[start - 1]]:
-                        start += 1
-                    while end < len(data) and end > start and not SPACES[data[end]]:
-                        end -= 1
+                    if joined and start <= joined[-1][1]:
+                        joined[-1][1] = max(end, joined[-1][1])
+                    else:
+                        joined.append([start, end])
+                for start, end in joined:
+                    start, end = _whole_words(data, start, end)
                     parts.append(data[at:start])
-                    at = max(at, end)
+                    at = end
                 text = b"".join([*parts, data[at:]]).decode().strip()
             texts.append(text)
         yield pa.record_batch([batch.column("doc"), pa.array(texts, pa.string())], ["doc", "text"])
