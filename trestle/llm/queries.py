@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trestle.llm import chunk_dedup, context_tree, hnsw, line_quality, mixing, order_minhash, packing, warc
+from trestle.llm import chunk_dedup, context_tree, hnsw, line_quality, mixing, order_minhash, packing, vector_links, warc
 from trestle.session import run_folder
 
 
@@ -54,6 +54,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return hnsw.nearest_neighbours(table(spark, folder, "embeddings"), lambda i: i % 20 == 0)
 
 
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """How many near copies every vector has, and the group that they form."""
+    return vector_links.linked_vectors(table(spark, folder, "embeddings"))
+
+
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Writes every page to WARC archives, equal payloads once, and reads back what they say."""
     path = run_folder(spark, "warc")
