@@ -166,7 +166,44 @@ def test_near_copies_share_a_class(spark):
     assert rows == {0: (0, True), 1: (1, True), 2: (0, False), 3: (0, False), 4: (4, True), 5: (4, False), 6: (6, True), 7: (6, False)}
 
 
-def test_near_copies_meet_among_many_texts_on_one_template(spark):
+@pytest.mark.parametrize("load", [2048, 60])
+def test_near_copies_equal_all_pairs(spark, monkeypatch, load):
+    """Chains and clusters of edited texts, in one task or dealt into lots that hold a part of them."""
+    monkeypatch.setattr(order_minhash, "LOAD", load)
+    r, texts = random.Random(4), []
+    for family in range(8):
+        words = prose(100 + family, 150).split()
+        for _ in range(40 if family else 120):
+            edited = list(words)
+            for _ in range(r.choice([0, 1, 3, 8])):
+                edited[r.randrange(len(edited))] = f"new{r.random()}"
+            texts.append(" ".join(edited))
+            if r.random() < 0.2:
+                words = edited
+    r.shuffle(texts)
+    shingled = []
+    for text in texts:
+        words, seen = text.lower().split(), Counter()
+        shingled.append([])
+        for k in range(len(words) - 4):
+            shingle = tuple(words[k : k + 5])
+            shingled[-1].append((shingle, seen[shingle]))
+            seen[shingle] += 1
+    sets = [set(x) for x in shingled]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            common = len(sets[i] & sets[j])
+            if group[i] != group[j] and common >= 0.8 * len(sets[i] | sets[j]) - 1e-9:
+                least, most = sorted((group[i], group[j]))
+                group = [least if g == most else g for g in group]
+    got = order_minhash.near_duplicates(docs(spark, texts)).collect()
+    assert {x.doc_id: x.class_id for x in got} == dict(enumerate(group)) and 20 < len(set(group)) < 400
+
+
+@pytest.mark.parametrize("load", [2048, 100])
+def test_near_copies_meet_among_many_texts_on_one_template(spark, monkeypatch, load):
+    monkeypatch.setattr(order_minhash, "LOAD", load)
     # Any two texts have a similarity of 0.78. Every tenth one shares ten more words with its copy, which makes 0.83.
     template, own = " ".join(prose(20, 266).split()), lambda seed, n: " ".join(prose(seed, n).split())
     pages = [f"{template} {own(1000 + i, 10)} {own(3000 + i, 28)}" for i in range(600)]

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trestle.llm.store import Store
@@ -24,8 +24,10 @@ SIMILARITY = 0.8
 #: Sketches per document, and shingles in each. A pair with a similarity of 0.8 shares none with a chance of 5 in a million.
 SKETCHES = 12
 KEPT = 2
-#: Texts of different classes with a common sketch are paired outright if that makes so many pairs per text at most.
-FEW_PAIRS = 4
+SEEDS = mix(np.arange(SKETCHES, dtype=np.uint64), 0x2545F491)[:, None]
+#: What a task compares at once: a text counts 1, and 1 more for each LOAD_CHARS characters.
+LOAD = 2048
+LOAD_CHARS = 8192
 
 
 def labelled_shingles(words: np.ndarray) -> np.ndarray:
@@ -48,14 +50,12 @@ def labelled_shingles(words: np.ndarray) -> np.ndarray:
 def sketches(shingles: np.ndarray) -> np.ndarray:
     """SKETCHES hashes, each of the KEPT least shingles under its own order, as the text has them."""
     kept = min(KEPT, len(shingles))
-    found = np.empty(SKETCHES, np.uint64)
-    for i in range(SKETCHES):
-        ranks = (shingles ^ np.uint64((i * 0xD6E8FEB86659FD93) & (2**64 - 1))) * np.uint64(0xFF51AFD7ED558CCD)
-        ranks ^= ranks >> np.uint64(32)
-        least = np.sort(np.argpartition(ranks, kept - 1)[:kept]) if len(ranks) > kept else np.arange(kept)
-        found[i] = 0
-        for x in shingles[least]:
-            found[i : i + 1] = mix(found[i : i + 1] ^ x, i + 1)
+    ranks = (shingles ^ SEEDS) * np.uint64(0xFF51AFD7ED558CCD)
+    ranks ^= ranks >> np.uint64(32)
+    least = np.sort(np.argpartition(ranks, kept - 1, axis=1)[:, :kept], axis=1) if len(shingles) > kept else np.tile(np.arange(kept), (SKETCHES, 1))
+    found = SEEDS[:, 0]
+    for place in least.T:
+        found = mix(found ^ shingles[place], 1)
     return found
 
 
@@ -100,72 +100,85 @@ def alignment(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> f
 def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         found = [sketches(labelled_shingles(words)) for words in word_arrays(batch.column("text"))]
-        nodes = np.repeat(batch.column("node").to_numpy(), SKETCHES)
-        keys = np.concatenate(found).view(np.int64)
-        yield pa.record_batch([pa.array(nodes), pa.array(keys)], ["node", "sketch"])
+        _, offsets = raw(batch.column("text"))
+        nodes, loads = (np.repeat(x, SKETCHES) for x in (batch.column("node").to_numpy(), 1 + np.diff(offsets) // LOAD_CHARS))
+        yield pa.record_batch([pa.array(nodes), pa.array(np.concatenate(found).view(np.int64)), pa.array(loads)], ["node", "sketch", "load"])
 
 
-def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: dict[int, np.ndarray] = {}
-    for batch in slices(batches):
-        a, b = batch.column("a").to_pylist(), batch.column("b").to_pylist()
-        alike = []
-        for x, one, other in zip(a, word_arrays(batch.column("text_a")), word_arrays(batch.column("text"))):
-            if x not in held:
-                held = {x: labelled_shingles(one)}
-            alike.append(alignment(held[x], labelled_shingles(other)) >= SIMILARITY - 1e-9)
-        alike = pa.array(alike)
-        yield pa.record_batch([batch.column("a").filter(alike), batch.column("b").filter(alike)], ["a", "b"])
+def alike(texts: list[np.ndarray], part: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of texts, given by their labelled shingles, that join the parts as all pairs of alike texts would.
 
+    part holds a number for each text; texts with one number are joined already. A text's common shingles with all others
+    are counted at once, and only pairs that have enough of them are aligned.
+    """
+    part, links = part.copy(), []
+    sizes = np.array([len(t) for t in texts])
+    first = np.concatenate([[0], np.cumsum(sizes)])
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    _, codes, times = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+    owners, starts = owner[np.argsort(codes, kind="stable")], np.concatenate([[0], np.cumsum(times)])
+    common = times[codes] > 1
+    share = SIMILARITY / (1 + SIMILARITY)
+    # A text with too many shingles of its own is like no other.
+    for i in np.flatnonzero(np.bincount(owner, common, len(texts)) >= SIMILARITY * sizes - 1e-9):
+        if (part == part[0]).all():
+            break
+        own = slice(first[i], first[i + 1])
+        met = np.bincount(np.concatenate([owners[starts[c] : starts[c + 1]] for c in codes[own][common[own]]]), minlength=len(texts))
+        enough = (met >= share * (sizes[i] + sizes) - 1e-9) & (part != part[i])
+        for j in np.flatnonzero(enough[i + 1 :]) + i + 1:
+            if part[j] != part[i] and alignment(texts[i], texts[j]) >= SIMILARITY - 1e-9:
+                links.append((i, j))
+                part[part == part[j]] = part[i]
+    return links
 
-def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        found = [labelled_shingles(words) for words in word_arrays(batch.column("text"))]
-        sizes = np.array([len(x) for x in found])
-        nodes = np.repeat(batch.column("node").to_numpy(), sizes)
-        yield pa.record_batch([pa.array(nodes), pa.array(np.repeat(sizes, sizes)), pa.array(np.concatenate(found).view(np.int64))], ["node", "size", "shingle"])
 
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links a, b within each group of rows with the same sketch and lot, which follow each other."""
+    nodes, texts, parts, last = [], [], [], None
 
-def _across(rows: DataFrame, key: str, alike: Column | None = None) -> DataFrame:
-    """Pairs a, b of the nodes that have a key in common and different roots; a is from the rows marked small.
+    def compared() -> pa.RecordBatch:
+        links = alike(texts, np.array(parts)) if len(texts) > 1 else []
+        return pa.record_batch([pa.array([nodes[x[side]] for x in links], pa.int64()) for side in (0, 1)], ["a", "b"])
 
-    Classes are paired before their members, so a large class costs nothing by itself.
-    """
-    side = lambda of, n: of.select(key, *(F.col(c).alias(f"{c}_{n}") for c in of.columns if c not in (key, "small")))
-    small, large = side(rows.where("small"), "a"), side(rows, "b")
-    classes_of = small.select(key, "root_a").distinct().join(large.select(key, "root_b").distinct(), key).where("root_a != root_b")
-    pairs = classes_of.join(small, [key, "root_a"]).join(large, [key, "root_b"])
-    pairs = pairs if alike is None else pairs.where(alike)
-    return pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
+    for batch in slices(batches):
+        keys = zip(*(batch.column(c).to_pylist() for c in ("sketch", "lot")))
+        for key, node, root, words in zip(keys, batch.column("node").to_pylist(), batch.column("root").to_pylist(), word_arrays(batch.column("text"))):
+            if key != last:
+                yield compared()
+                nodes, texts, parts, last = [], [], [], key
+            nodes.append(node)
+            parts.append(root)
+            texts.append(labelled_shingles(words))
+    yield compared()
+
+
+def links_within(lots: DataFrame, members: DataFrame) -> DataFrame:
+    """Links between the alike texts of each lot. lots: sketch, lot, node, root."""
+    told = lots.join(members, "node").repartition("sketch", "lot").sortWithinPartitions("sketch", "lot", "node")
+    return told.select("sketch", "lot", "node", "root", "text").mapInArrow(_links, "a long, b long")
 
 
-def remaining_pairs(groups: DataFrame, roots: DataFrame, members: DataFrame, store: Store) -> DataFrame:
-    """Every pair a, b of texts with a common sketch and different roots that can still be alike.
+def across_lots(groups: DataFrame, roots: DataFrame) -> DataFrame:
+    """Lots in which every two texts of a large group meet, unless they are in one class: sketch, lot, node, root.
 
-    Where a sketch has many such pairs, its texts are paired by their rare shingles. All texts order their shingles
-    alike, those that the fewest texts have first. If the first shingle that two texts share has the place i in one,
-    they share no more than that text has from i on. So a pair is left out only if it cannot reach SIMILARITY.
+    A class that fills half a lot or more is dealt into chunks of its own, which never meet each other. So a large
+    class of copies only meets the texts that are not yet part of it.
     """
-    classed = groups.join(roots, "node")
-    sizes = classed.groupBy("sketch", "root").agg(F.count(F.lit(1)).alias("n"))
-    sizes = sizes.groupBy("sketch").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same")).where("n * n > same")
-    open_ = store.keep(classed.join(sizes.select("sketch", (F.col("n") * F.col("n") - F.col("same") <= 2 * FEW_PAIRS * F.col("n")).alias("few")), "sketch"))
-    few = _across(open_.where("few").select("sketch", "node", "root", F.lit(True).alias("small")), "sketch")
-
-    crowd = members.join(open_.where("not few").select("node").distinct(), "node", "left_semi")
-    shingles = store.keep(crowd.select("node", "text").mapInArrow(_shingle_rows, "node long, size long, shingle long"))
-    common = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    told = shingles.join(common, "shingle")
-    in_text = Window.partitionBy("node")
-    # Shingles that no other text has come first and are not listed.
-    place = F.col("size") - F.count(F.lit(1)).over(in_text) + F.row_number().over(in_text.orderBy("times", "shingle")) - 1
-    left = told.withColumn("left", F.col("size") - place).where(F.col("left") >= SIMILARITY * F.col("size") - 1e-6)
-    share = SIMILARITY / (1 + SIMILARITY)
-    # The shorter text of a pair has to share more of its shingles than the longer one.
-    left = left.withColumn("small", F.col("left") >= 2 * share * F.col("size") - 1e-6)
-    left = store.keep(left.join(roots, "node").select("shingle", "node", "root", "size", "left", "small"))
-    enough = (F.col("size_a") <= F.col("size_b")) & (F.least("left_a", "left_b") >= share * (F.col("size_a") + F.col("size_b")) - 1e-6)
-    return few.union(_across(left, "shingle", enough)).distinct()
+    classed = groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    half = LOAD // 2
+    sizes = classed.groupBy("sketch", "root").agg(F.sum("load").alias("load"))
+    mixed = sizes.groupBy("sketch").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1").select("sketch")
+    kinds = sizes.join(mixed, "sketch").withColumn("kind", F.when(F.col("load") >= half, F.col("root")).otherwise(-1))
+    chunks = kinds.groupBy("sketch", "kind").agg(F.ceil(F.sum("load") / half).alias("chunks"))
+    every = chunks.select("sketch", "kind", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk"))
+    a, b = every.toDF("sketch", "kind_a", "chunk_a"), every.toDF("sketch", "kind_b", "chunk_b")
+    order = "(kind_a < kind_b or (kind_a = kind_b and kind_a = -1 and chunk_a <= chunk_b))"
+    met = a.join(b, "sketch").where(order).withColumn("lot", F.xxhash64("kind_a", "chunk_a", "kind_b", "chunk_b"))
+    sides = [met.select("sketch", "lot", F.col(f"kind_{x}").alias("kind"), F.col(f"chunk_{x}").alias("chunk")) for x in "ab"]
+    dealt = classed.join(kinds.select("sketch", "root", "kind"), ["sketch", "root"]).join(chunks, ["sketch", "kind"])
+    dealt = dealt.withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("chunks")))
+    return dealt.join(sides[0].union(sides[1]).distinct(), ["sketch", "kind", "chunk"]).select("sketch", "lot", "node", "root")
 
 
 def components(links: DataFrame, store: Store) -> DataFrame:
@@ -198,10 +211,10 @@ def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     """One row per document: id, the digests h1 and h2 of its text, class_id and kept.
 
     Texts are alike if they share at least SIMILARITY of their five-word shingles in the same order, letter case
-    aside. Among the texts with a common sketch, each is compared with one leader. The classes are compared again, with
-    speakers and leaders drawn anew for each sketch, until a round finds no new link. Then every pair with a common
-    sketch that is still in different classes is compared, unless its rare shingles rule it out. A null text equals an empty one, and texts without words are copies of each other. A null id comes last
-    in its group. Of repeated rows, one is kept.
+    aside. All texts with a common sketch are compared, and links make classes. Groups too large for a task are first
+    dealt into lots at random, differently for each sketch, which joins most of a large class. Then the lots meet
+    each other, but for what is in one class already. A null text equals an empty one, and texts without words are
+    copies of each other. A null id comes last in its group. Of repeated rows, one is kept.
     """
     store = Store(docs.sparkSession, "near_duplicates")
     keep = store.keep
@@ -215,47 +228,21 @@ def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     chosen = texts.select(F.col("first.id").alias("_id"), F.col("h1").alias("g1"), F.col("h2").alias("g2"), "node")
     is_chosen = source.id.eqNullSafe(chosen._id) & (source.h1 == chosen.g1) & (source.h2 == chosen.g2)
     unique = source.join(chosen, is_chosen).select("node", "text")
-    keys = keep(unique.mapInArrow(_sketch_rows, "node long, sketch long").distinct())
-    crowded = keys.groupBy("sketch").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("sketch")
-    groups = keep(keys.join(crowded, "sketch"))
+    keys = keep(unique.mapInArrow(_sketch_rows, "node long, sketch long, load long").distinct())
+    crowded = keys.groupBy("sketch").agg(F.count(F.lit(1)).alias("n"), F.sum("load").alias("total"), F.bit_xor(F.xxhash64("node")).alias("who")).where("n > 1")
+    # Sketches that the same texts share are one group.
+    crowded = crowded.groupBy("n", "who").agg(F.min_by("sketch", "sketch").alias("sketch"), F.first("total").alias("total"))
+    groups = keep(keys.join(crowded.select("sketch", F.ceil(F.col("total") / LOAD).alias("lots")), "sketch"))
     members = keep(unique.join(groups.select("node").distinct(), "node").dropDuplicates(["node"]))
 
-    def compare(pairs: DataFrame) -> DataFrame:
-        told = pairs.join(members.withColumnRenamed("node", "b"), "b")
-        told = told.join(members.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-        return keep(told.select("a", "b", "text_a", "text").mapInArrow(_verify, "a long, b long"))
-
-    def united(roots: DataFrame, new: DataFrame) -> DataFrame:
-        # Only the classes that the new links join change their roots.
-        root_of = lambda c: roots.select(F.col("node").alias(c), F.col("root").alias(f"_{c}"))
-        joined = new.join(root_of("a"), "a").join(root_of("b"), "b").select(F.col("_a").alias("a"), F.col("_b").alias("b"))
-        moved = components(joined.where("a != b"), store).select(F.col("node").alias("root"), F.col("root").alias("_to"))
-        return keep(roots.join(moved, "root", "left").select("node", F.coalesce("_to", "root").alias("root")))
-
-    done = None
-    roots = texts.select("node", F.col("node").alias("root"))
-    turn = 0
-    while True:
-        classed = groups.join(roots, "node")
-        if turn:
-            speaker, order = F.min_by("node", F.xxhash64("sketch", "node", F.lit(turn))), F.xxhash64("sketch", "root", F.lit(turn))
-        else:
-            speaker, order = F.min("node"), F.col("root")
-        speakers = classed.groupBy("sketch", "root").agg(speaker.alias("node"))
-        leaders = speakers.groupBy("sketch").agg(F.min_by("node", order).alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
-        met = speakers.join(leaders.select("sketch", "a"), "sketch").where("node != a")
-        pairs = met.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
-        pairs = keep(pairs if done is None else pairs.join(done, ["a", "b"], "left_anti"))
-        new = compare(pairs)
-        done = pairs if done is None else done.union(pairs)
-        if new.isEmpty() and (turn or pairs.isEmpty()):
-            break
-        roots = united(roots, new)
-        turn += 1
-    # The draws only make large classes early. What they left apart is compared pair by pair.
-    rest = compare(remaining_pairs(groups, roots, members, store).join(done, ["a", "b"], "left_anti"))
-    if not rest.isEmpty():
-        roots = united(roots, rest)
+    dealt = groups.select("sketch", F.pmod(F.xxhash64("node", "sketch"), F.col("lots")).alias("lot"), "node", F.col("node").alias("root"))
+    links = keep(links_within(dealt, members))
+    roots = components(links, store)
+    large = groups.where("lots > 1").select("sketch", "node", "load")
+    if not large.isEmpty():
+        links = links.union(keep(links_within(across_lots(large, roots), members)))
+        roots = components(links, store)
+    roots = texts.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
 
     least = texts.join(roots, "node").select("h1", "h2", "root", "first")
     groups_of = least.groupBy("root").agg(F.min("first").alias("best"))
