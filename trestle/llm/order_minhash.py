@@ -97,12 +97,14 @@ def alignment(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> f
     return common / (total - common)
 
 
-def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows with the sketches of their text and its load in place of the text."""
     for batch in slices(batches):
         found = [sketches(labelled_shingles(words)) for words in word_arrays(batch.column("text"))]
         _, offsets = raw(batch.column("text"))
-        nodes, loads = (np.repeat(x, SKETCHES) for x in (batch.column("node").to_numpy(), 1 + np.diff(offsets) // LOAD_CHARS))
-        yield pa.record_batch([pa.array(nodes), pa.array(np.concatenate(found).view(np.int64)), pa.array(loads)], ["node", "sketch", "load"])
+        lists = pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype=np.int32) * SKETCHES, np.concatenate(found).view(np.int64))
+        others = [c for c in batch.schema.names if c != "text"]
+        yield pa.record_batch([*(batch.column(c) for c in others), pa.array(1 + np.diff(offsets) // LOAD_CHARS), lists], [*others, "load", "sketches"])
 
 
 def alike(texts: list[np.ndarray], part: np.ndarray) -> list[tuple[int, int]]:
@@ -220,20 +222,23 @@ def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     keep = store.keep
     text = F.coalesce(docs[text_col], F.lit(""))
     source = docs.select(docs[id_col].alias("id"), text.alias("text"), F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(7), text).alias("h2"))
-    rows = keep(source.select("id", "h1", "h2", F.monotonically_increasing_id().alias("_row")))
+    kind = source.schema["id"].dataType.simpleString()
+    sketched = source.mapInArrow(_sketched, f"id {kind}, h1 long, h2 long, load long, sketches array<long>")
+    rows = keep(sketched.withColumn("_row", F.monotonically_increasing_id()))
     first = F.min(F.struct(F.col("id").isNull().alias("last"), "id", "_row")).alias("first")
-    texts = keep(rows.groupBy("h1", "h2").agg(first).withColumn("node", F.monotonically_increasing_id()))
+    texts = rows.groupBy("h1", "h2").agg(first, F.first("load").alias("load"), F.first("sketches").alias("sketches"))
+    texts = keep(texts.withColumn("node", F.monotonically_increasing_id()))
 
-    # One row of each text: the row with its least id. Only rows repeated with their id have to be reduced further.
-    chosen = texts.select(F.col("first.id").alias("_id"), F.col("h1").alias("g1"), F.col("h2").alias("g2"), "node")
-    is_chosen = source.id.eqNullSafe(chosen._id) & (source.h1 == chosen.g1) & (source.h2 == chosen.g2)
-    unique = source.join(chosen, is_chosen).select("node", "text")
-    keys = keep(unique.mapInArrow(_sketch_rows, "node long, sketch long, load long").distinct())
+    keys = texts.select("node", "load", F.explode(F.array_distinct("sketches")).alias("sketch"))
     crowded = keys.groupBy("sketch").agg(F.count(F.lit(1)).alias("n"), F.sum("load").alias("total"), F.bit_xor(F.xxhash64("node")).alias("who")).where("n > 1")
     # Sketches that the same texts share are one group.
-    crowded = crowded.groupBy("n", "who").agg(F.min_by("sketch", "sketch").alias("sketch"), F.first("total").alias("total"))
+    crowded = crowded.groupBy("n", "who").agg(F.min("sketch").alias("sketch"), F.first("total").alias("total"))
     groups = keep(keys.join(crowded.select("sketch", F.ceil(F.col("total") / LOAD).alias("lots")), "sketch"))
-    members = keep(unique.join(groups.select("node").distinct(), "node").dropDuplicates(["node"]))
+
+    # Only texts that share a sketch are read again: the row with the least id of each, reduced further where it is repeated.
+    chosen = texts.join(groups.select("node").distinct(), "node").select(F.col("first.id").alias("_id"), F.col("h1").alias("g1"), F.col("h2").alias("g2"), "node")
+    is_chosen = source.id.eqNullSafe(chosen._id) & (source.h1 == chosen.g1) & (source.h2 == chosen.g2)
+    members = keep(source.join(chosen, is_chosen).select("node", "text").dropDuplicates(["node"]))
 
     dealt = groups.select("sketch", F.pmod(F.xxhash64("node", "sketch"), F.col("lots")).alias("lot"), "node", F.col("node").alias("root"))
     links = keep(links_within(dealt, members))
