@@ -10,7 +10,9 @@ from trestle.functions import body as B
 from trestle.functions import folds
 from trestle.functions.columns import stable_id
 from trestle.operators.changes import (
+    SINCE,
     WriteResult,
+    checkpointed,
     decide,
     failed,
     first_per_key,
@@ -299,9 +301,9 @@ def revise_boqs(commands: DataFrame, boqs: DataFrame) -> WriteResult:
     v = F.col("v")
     c = lookup(
         c, "target_id", boqs.dropDuplicates(["boq_id"]), "boq_id",
-        {"project_id": "_p_project", "version": "_p_version", "exchange_rate": "_p_rate"},
+        {"boq_id": "_parent", "project_id": "_p_project", "version": "_p_version", "exchange_rate": "_p_rate"},
     )
-    taken = boqs.select(F.concat_ws("|", "project_id", F.col("version").cast("string")).alias("pv"))
+    taken = boqs.withColumn("pv", F.concat_ws("|", "project_id", F.col("version").cast("string")))
     c = c.withColumn("_pv", F.concat_ws("|", "_p_project", (F.col("_p_version") + 1).cast("string")))
     c = flag_present(c, "_pv", taken, "pv", "version_taken")
     c = _priced(c)
@@ -309,7 +311,7 @@ def revise_boqs(commands: DataFrame, boqs: DataFrame) -> WriteResult:
         c,
         standard_checks()
         + [
-            ("404", "unknown BOQ", F.col("_p_project").isNull()),
+            ("404", "unknown BOQ", F.col("_parent").isNull()),
             ("409", "version exists", F.col("version_taken")),
             ("400", "margin overflows", _any_margin_overflow(v) | F.col("_cost").isNull() | F.col("_sell").isNull()),
         ],
@@ -338,6 +340,24 @@ def revise_boqs(commands: DataFrame, boqs: DataFrame) -> WriteResult:
     )
 
 
+def revise_in_turn(commands: DataFrame, boqs: DataFrame) -> WriteResult:
+    """Revisions that may themselves be revised later in the log.
+
+    Versions are decided one generation at a time: each pass lets requests see what the pass before created, until
+    no version is added. Passes are as many as the longest chain of revisions of one estimate in the log.
+    """
+    done = 0
+    known = boqs
+    while True:
+        result = revise_boqs(commands, known)
+        accepted = checkpointed(result.accepted)
+        n = accepted.count()
+        if n == done:
+            return result
+        done = n
+        known = boqs.unionByName(accepted.withColumnRenamed("seq", SINCE), allowMissingColumns=True)
+
+
 def _guarded_status(commands: DataFrame, boqs: DataFrame, action: str, needs: str, guard_code: str) -> DataFrame:
     """Requests that move a BOQ out of one status: the first valid one per BOQ in that status wins."""
     c = requests(commands, action, body_rules=False)
@@ -397,24 +417,56 @@ def approve_boqs(commands: DataFrame, boqs: DataFrame) -> WriteResult:
 
 WORKFLOW_ACTIONS = ["submit_boq", "review_boq", "approve_boq", "send_boq"]
 
-def workflow_outcomes(commands: DataFrame, boqs: DataFrame, actions: list[str] | None = None) -> DataFrame:
-    """The outcome of each workflow request on a stored BOQ and the BOQ's state right after it.
+def workflow_outcomes(commands: DataFrame, boqs: DataFrame, revised: DataFrame | None = None) -> DataFrame:
+    """The outcome of each workflow request on a known BOQ and the BOQ's state right after it.
 
     Requests are folded per BOQ in seq order over key-sorted partitions
     (state: status, review and final step); nothing per BOQ is collected.
+    ``revised`` (boq_id, seq) holds accepted revisions, which supersede the estimate at that point.
     """
-    acts = actions or WORKFLOW_ACTIONS
-    c = distinct_requests(commands, acts)
+    c = distinct_requests(commands, WORKFLOW_ACTIONS)
     auth = authorization(F.col("action"), F.col("actor_id"), F.col("actor_role"))
     decision = B.str_field(F.col("v"), "decision")
-    needs_decision = F.col("action").isin("review_boq", "approve_boq")
-    valid = (auth == "allowed") & (~needs_decision | decision.isin("approved", "rejected"))
-    stored = boqs.select(F.col("boq_id"), F.col("status").alias("stored_status")).dropDuplicates(["boq_id"])
     rows = c.select(
         F.col("target_id").alias("boq_id"), "seq", "action", "actor_id", "ts", decision.alias("decision"),
-        valid.alias("valid"),
-    ).join(stored, "boq_id")
-    return fold_sorted(rows, "boq_id", ["seq"], folds.workflow_step, folds.OUTCOME_SCHEMA)
+        ((auth == "allowed") & ~_no_decision(decision)).alias("valid"),
+    )
+    if revised is not None:
+        events = revised.select("boq_id", "seq", F.lit("revise_boq").alias("action"), F.lit(True).alias("valid"))
+        rows = rows.unionByName(events, allowMissingColumns=True)
+    stored = boqs.withColumnRenamed("status", "stored_status").dropDuplicates(["boq_id"])
+    since = [SINCE] if SINCE in boqs.columns else []
+    rows = rows.join(stored.select("boq_id", "stored_status", *since), "boq_id")
+    if since:
+        rows = rows.where(F.col(SINCE).isNull() | (F.col(SINCE) < F.col("seq"))).drop(SINCE)
+    out = fold_sorted(rows, "boq_id", ["seq"], folds.workflow_step, folds.OUTCOME_SCHEMA)
+    return out if revised is None else out.where(F.col("action") != "revise_boq")
+
+
+def _no_decision(decision: Column) -> Column:
+    """Whether a review or approval lacks a decision."""
+    given = F.coalesce(decision.isin("approved", "rejected"), F.lit(False))
+    return F.col("action").isin("review_boq", "approve_boq") & ~given
+
+
+def workflow_requests(commands: DataFrame, boqs: DataFrame, revised: DataFrame | None = None) -> WriteResult:
+    """Submits, reviews, approvals and sends decided together in seq order, with a reason for each refusal."""
+    outcomes = checkpointed(workflow_outcomes(commands, boqs, revised))
+    c = distinct_requests(commands, WORKFLOW_ACTIONS)
+    c = c.withColumn("auth", authorization(F.col("action"), F.col("actor_id"), F.col("actor_role")))
+    c = c.join(outcomes.select("seq", "outcome"), "seq", "left")
+    refused = F.col("outcome") == "refused"
+    c = decide(
+        c,
+        standard_checks()[:2]
+        + [
+            ("400", "invalid body", _no_decision(B.str_field(F.col("v"), "decision"))),
+            ("404", "unknown BOQ", F.col("outcome").isNull()),
+            ("403", "BOQ is not approved", refused & (F.col("action") == "send_boq")),
+            ("409", "BOQ is not draft", refused),
+        ],
+    )
+    return WriteResult(outcomes.where(F.col("outcome") == "accepted"), failed(c))
 
 
 def replay_boq_workflow(commands: DataFrame, boqs: DataFrame) -> DataFrame:
@@ -457,24 +509,15 @@ def pending_approvals(approval_rows: DataFrame, user_id: str | None = None) -> D
     )
 
 
-def review_requests(commands: DataFrame, boqs: DataFrame) -> WriteResult:
-    """Review requests checked for caller, role, decision and target; a valid review is always applied."""
-    c = requests(commands, "review_boq")
-    c = flag_present(c, "target_id", boqs, "boq_id", "boq_known")
-    c = decide(c, standard_checks() + [("404", "unknown BOQ", ~F.col("boq_known"))])
-    return WriteResult(passed(c).select("seq", F.col("target_id").alias("boq_id")), failed(c))
-
-
 def review_boqs(commands: DataFrame, boqs: DataFrame) -> DataFrame:
-    """Controller reviews applied after the submits that open them, per BOQ.
+    """Each accepted review: its decision, whether it settled a pending review, and the estimate's status right after.
 
-    One row per accepted review request: the BOQ, the decision recorded on
-    the approval (null when no review was pending), and the BOQ status
-    after it (a rejection marks it rejected).
+    Submits, reviews, approvals and sends are applied together in seq order. A rejection marks the estimate
+    rejected even where no review was pending.
     """
-    o = workflow_outcomes(commands, boqs, ["submit_boq", "review_boq"])
-    return o.where((F.col("action") == "review_boq") & (F.col("outcome") == "accepted")).select(
-        "seq", "boq_id", "status", "review_status", "reviewed_by", "reviewed_at"
+    o = workflow_outcomes(commands, boqs).where((F.col("action") == "review_boq") & (F.col("outcome") == "accepted"))
+    return o.select(
+        "seq", "boq_id", "decision", "recorded", "status", F.col("actor_id").alias("reviewed_by"), F.col("ts").alias("reviewed_at")
     )
 
 

@@ -36,13 +36,26 @@ class WriteResult:
     tables: dict[str, DataFrame] = field(default_factory=dict)
 
 
+def checked_requests(commands: DataFrame) -> DataFrame:
+    """The log with one row per seq, and the caller check and body violations of every request.
+
+    Jobs that apply many actions store this once: their operators then read the checks instead of planning them again.
+    """
+    branches = " ".join(f"WHEN action = '{act}' THEN {B.violations_sql('v', f)}" for act, f in ACTION_FIELDS.items())
+    c = distinct_requests(commands).withColumn("auth", authorization(F.col("action"), F.col("actor_id"), F.col("actor_role")))
+    return c.withColumn("violations", F.expr(f"CASE {branches} END")).drop("v")
+
+
 def requests(commands: DataFrame, action: str, body_rules: bool = True) -> DataFrame:
     """One row per seq for an action, with the caller check and body violations.
 
     Adds ``v`` (parsed body), ``auth`` ('401', '403' or 'allowed') and
     ``violations`` (array of field/rule structs; empty when the body passes or
-    when body_rules is False).
+    when body_rules is False). Takes the raw log or ``checked_requests``.
     """
+    if "violations" in commands.columns:
+        c = commands.where(F.col("action") == action).withColumn("v", B.parse(F.col("body")))
+        return c if body_rules else c.withColumn("violations", F.array())
     c = distinct_requests(commands, [action])
     auth = authorization(F.col("action"), F.col("actor_id"), F.col("actor_role"))
     viol = B.violations("v", ACTION_FIELDS[action]) if body_rules else F.array()

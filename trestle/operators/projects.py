@@ -12,9 +12,11 @@ from trestle.operators.changes import (
     failed,
     first_per_key,
     flag_present,
+    lookup,
     passed,
     requests,
     standard_checks,
+    with_since,
 )
 
 
@@ -199,13 +201,23 @@ def create_projects(commands: DataFrame, projects: DataFrame) -> WriteResult:
     return WriteResult(accepted, failed(c), {"projects": rows.drop("seq")})
 
 
-def patch_requests(commands: DataFrame, projects: DataFrame, live_ids: DataFrame | None = None) -> DataFrame:
-    """patch_project requests with their decision. ``live_ids`` overrides which projects are live."""
+def known_projects(projects: DataFrame, creates: DataFrame) -> DataFrame:
+    """Stored projects, and those that accepted create_project requests add for later requests."""
+    return with_since(projects, project_rows(creates))
+
+
+def first_deletes(deletes: DataFrame) -> DataFrame:
+    """The seq from which each project is deleted, given the accepted delete_project requests."""
+    return deletes.groupBy(F.col("target_id").alias("project_id")).agg(F.min("seq").alias("deleted_seq"))
+
+
+def patch_requests(commands: DataFrame, projects: DataFrame, deleted: DataFrame) -> DataFrame:
+    """patch_project requests with their decision. ``deleted`` holds project_id and deleted_seq of deletes in the log."""
     c = requests(commands, "patch_project")
     v = F.col("v")
-    live = live_ids if live_ids is not None else projects.where(F.col("deleted_at").isNull()).select("project_id")
     c = flag_present(c, F.col("target_id"), projects, "project_id", "target_known")
-    c = flag_present(c, F.col("target_id"), live, "project_id", "target_live")
+    c = flag_present(c, F.col("target_id"), projects.where(F.col("deleted_at").isNull()), "project_id", "target_live")
+    c = lookup(c, "target_id", deleted, "project_id", {"deleted_seq": "_deleted_seq"})
     has_field = F.lit(False)
     for key in PATCHABLE:
         x = B.member(v, key)
@@ -216,18 +228,20 @@ def patch_requests(commands: DataFrame, projects: DataFrame, live_ids: DataFrame
         + [
             ("400", "no updatable field", ~has_field),
             ("404", "unknown project", ~F.col("target_known")),
-            ("409", "project is deleted", ~F.col("target_live")),
+            ("409", "project is deleted", ~F.col("target_live") | (F.col("_deleted_seq") < F.col("seq"))),
         ],
-    )
+    ).drop("_deleted_seq")
 
 
 def patch_projects(commands: DataFrame, projects: DataFrame) -> WriteResult:
     """Per-column last supplied value from accepted patches of live projects.
 
+    Creates and deletes in the log count in seq order: a project can be patched from its creation to its deletion.
     Each column takes ``max_by(value, seq)`` over the patches that supplied
     it, a partial aggregate, so a hot project is combined map-side.
     """
-    c = patch_requests(commands, projects)
+    known = known_projects(projects, passed(create_project_requests(commands, projects)))
+    c = patch_requests(commands, known, first_deletes(passed(delete_requests(commands, known))))
     ok = passed(c)
     v = F.col("v")
     aggs = []
@@ -237,7 +251,7 @@ def patch_projects(commands: DataFrame, projects: DataFrame) -> WriteResult:
     per = ok.groupBy(F.col("target_id").alias("project_id")).agg(
         F.max_by("ts", "seq").alias("updated_at"), F.count(F.lit(1)).alias("_n"), *aggs
     )
-    cur = projects.select("project_id", *[c for c, _ in PATCHABLE.values()]).dropDuplicates(["project_id"])
+    cur = known.select("project_id", *[c for c, _ in PATCHABLE.values()]).dropDuplicates(["project_id"])
     out = per.join(cur, "project_id")
     accepted = out.select(
         "project_id",

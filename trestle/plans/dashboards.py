@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trestle.operators import audit, boq, execution, finance, procurement, projects, quality, staff, warehouse
-from trestle.operators.changes import SINCE, WriteResult, with_since
+from trestle.operators.changes import SINCE, WriteResult, checked_requests, with_since
 from trestle.session import run_folder
-from trestle.sources.commands import stage_requests
 from trestle.sources.tables import Tables, write_json, write_snapshot
 
 AS_OF = dt.date(2026, 7, 1)
@@ -81,43 +80,9 @@ def export_documents(spark: SparkSession, path: str, target: str) -> str:
     return write_json(projects.project_detail(t["projects"], t["boqs"], t["execution_phases"]), target)
 
 
-def all_writes(spark: SparkSession, path: str) -> dict[str, WriteResult]:
-    """Every write operator applied to the request log against the exported snapshot."""
-    t = Tables(spark, path)
-    c = stage_requests(t["commands"], f"{run_folder(spark, 'replay')}/commands")
-    quotes = procurement.record_quotes(c, t["purchase_requests"])
-    return {
-        "create_projects": projects.create_projects(c, t["projects"]),
-        "patch_projects": projects.patch_projects(c, t["projects"]),
-        "soft_delete_projects": projects.soft_delete_projects(c, t["projects"]),
-        "register_users": staff.register_users(c),
-        "register_suppliers": procurement.register_suppliers(c),
-        "create_boqs": boq.create_boqs(c, t["projects"], t["boqs"]),
-        "revise_boqs": boq.revise_boqs(c, t["boqs"]),
-        "submit_boqs": boq.submit_boqs(c, t["boqs"]),
-        "review_boqs": boq.review_requests(c, t["boqs"]),
-        "approve_boqs": boq.approve_boqs(c, t["boqs"]),
-        "send_boqs": boq.send_boqs(c, t["boqs"]),
-        "raise_purchase_requests": procurement.raise_purchase_requests(
-            c, t["projects"], t["boq_items"], t["purchase_requests"]
-        ),
-        "record_quotes": quotes,
-        "select_suppliers": procurement.select_suppliers(c, t["purchase_requests"], quotes.accepted),
-        "issue_purchase_orders": procurement.issue_purchase_orders(c, t["purchase_requests"], t["purchase_orders"]),
-        "receive_goods": warehouse.receive_goods(c, t["purchase_orders"], t["grn"]),
-        "inspect_receipts": warehouse.inspect_receipts(c, t["grn"], t["purchase_orders"], t["purchase_requests"]),
-        "issue_materials": warehouse.issue_materials(c, t["stock"], t["projects"]),
-        "create_phases": execution.create_phases(c, t["projects"]),
-        "apply_progress": execution.apply_progress(c, t["execution_phases"]),
-        "define_payment_schedules": finance.define_payment_schedules(c, t["projects"]),
-        "raise_invoices": finance.raise_invoices(c, t["projects"], t["invoices"]),
-        "settle_payments": finance.settle_payments(c, t["invoices"], t["payments"]),
-    }
-
-
 def classify_rejects(spark: SparkSession, path: str) -> DataFrame:
-    """One reason code per rejected request across every write operator."""
-    return _classify(all_writes(spark, path))
+    """One reason code per request that the log replay refuses."""
+    return _classify(chained_writes(spark, path))
 
 
 def _classify(results: dict[str, WriteResult]) -> DataFrame:
@@ -136,12 +101,11 @@ def _stage_done(spark: SparkSession, folder: str) -> bool:
 
 
 def chained_writes(spark: SparkSession, path: str, run: str | None = None) -> dict[str, WriteResult]:
-    """Every action's rules applied in dependency order, each stage seeing the rows earlier stages created.
+    """Every request decided as if the log were applied one request at a time in seq order.
 
-    A row created by an accepted request is visible to a later request (a
-    phase on a project created earlier in the log, a payment on an invoice
-    raised earlier) but never to an earlier one. Status changes made by other
-    actions (a selection approving a request) are not carried between stages.
+    Whether a request is accepted depends on earlier requests of its own kind and of kinds that come before it here:
+    an order needs the choice of a supplier, which needs a quotation, but no choice needs an order. So whole kinds are
+    decided one after the other. Every created row and approval carries its seq and counts for later requests only.
 
     Each stage's new rows are written under ``run`` (a new folder under the
     checkpoint folder by default). Passing the folder of an interrupted run
@@ -158,25 +122,23 @@ def chained_writes(spark: SparkSession, path: str, run: str | None = None) -> di
             (w.partitionBy(partition_by) if partition_by else w).parquet(folder)
         return spark.read.parquet(folder)
 
-    # One row per seq, partitioned by action so each stage reads only its own requests.
-    c = keep(t["commands"].dropDuplicates(["seq"]), "commands", "action")
+    # Checked once, and partitioned by action so each stage reads only its own requests.
+    c = keep(checked_requests(t["commands"]), "commands", "action")
 
     out: dict[str, WriteResult] = {}
     out["create_projects"] = projects.create_projects(c, t["projects"])
     proj = keep(with_since(t["projects"], out["create_projects"].accepted), "projects")
-    out["patch_projects"] = projects.patch_projects(c, proj)
+    out["patch_projects"] = projects.patch_projects(c, t["projects"])
     out["soft_delete_projects"] = projects.soft_delete_projects(c, proj)
     out["register_users"] = staff.register_users(c)
     out["register_suppliers"] = procurement.register_suppliers(c)
     out["create_boqs"] = boq.create_boqs(c, proj, t["boqs"])
     boqs = keep(with_since(t["boqs"], out["create_boqs"].accepted), "boqs_created")
-    out["revise_boqs"] = boq.revise_boqs(c, boqs)
-    revised = out["revise_boqs"].accepted.withColumnRenamed("seq", SINCE)
-    boqs = keep(boqs.unionByName(revised, allowMissingColumns=True), "boqs")
-    out["submit_boqs"] = boq.submit_boqs(c, boqs)
-    out["review_boqs"] = boq.review_requests(c, boqs)
-    out["approve_boqs"] = boq.approve_boqs(c, boqs)
-    out["send_boqs"] = boq.send_boqs(c, boqs)
+    out["revise_boqs"] = boq.revise_in_turn(c, boqs)
+    revised = keep(out["revise_boqs"].accepted, "boqs_revised")
+    boqs = keep(boqs.unionByName(revised.withColumnRenamed("seq", SINCE), allowMissingColumns=True), "boqs")
+    superseded = revised.select(F.col("parent_boq_id").alias("boq_id"), "seq")
+    out["boq_workflow"] = boq.workflow_requests(c, boqs, superseded)
     out["create_phases"] = execution.create_phases(c, proj)
     phases = keep(with_since(t["execution_phases"], out["create_phases"].accepted), "phases")
     out["apply_progress"] = execution.apply_progress(c, phases)
@@ -191,7 +153,8 @@ def chained_writes(spark: SparkSession, path: str, run: str | None = None) -> di
     out["record_quotes"] = procurement.record_quotes(c, prs)
     quotes = keep(out["record_quotes"].accepted.withColumnRenamed("seq", SINCE), "quotes")
     out["select_suppliers"] = procurement.select_suppliers(c, prs, quotes)
-    out["issue_purchase_orders"] = procurement.issue_purchase_orders(c, prs, t["purchase_orders"])
+    choices = keep(out["select_suppliers"].tables["choices"], "supplier_choices")
+    out["issue_purchase_orders"] = procurement.issue_purchase_orders(c, prs, t["purchase_orders"], choices)
     pos = keep(with_since(t["purchase_orders"], out["issue_purchase_orders"].accepted), "purchase_orders")
     out["receive_goods"] = warehouse.receive_goods(c, pos, t["grn"])
     grn = keep(with_since(t["grn"], out["receive_goods"].tables["grn"]), "grn")
@@ -206,8 +169,7 @@ def chained_writes(spark: SparkSession, path: str, run: str | None = None) -> di
 def replay_command_log(spark: SparkSession, path: str, run: str | None = None) -> DataFrame:
     """The outcome of every request in the log: accepted, or rejected with one reason.
 
-    Actions are applied in dependency order so that requests may use rows
-    created by earlier accepted requests (``chained_writes``);
+    Requests see what earlier accepted ones did (``chained_writes``);
     ``replay_tables`` returns the new rows and the audit trail as well.
     """
     t = Tables(spark, path)

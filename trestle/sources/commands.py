@@ -158,13 +158,3 @@ __all__ = [
     "insert_if_absent",
     "merged_projects",
 ]
-
-
-def stage_requests(commands: DataFrame, folder: str) -> DataFrame:
-    """Write the log once, one row per seq, partitioned by action, and read it back.
-
-    Jobs that apply many actions read this copy: each action's filter then
-    prunes to its own partition instead of scanning the whole log.
-    """
-    commands.dropDuplicates(["seq"]).write.mode("errorifexists").partitionBy("action").parquet(folder)
-    return commands.sparkSession.read.parquet(folder)

@@ -202,12 +202,9 @@ def start_audit_capture(stream: DataFrame, projects: DataFrame, checkpoint: str,
     def emit(batch: DataFrame, batch_id: int) -> DataFrame:
         prior = _prior_audit(spark, sink, batch_id)
         fresh = batch.dropDuplicates(["seq"])
-        taken = deleted = None
         if prior is not None:
             fresh = fresh.join(prior.select("seq"), "seq", "left_anti")
-            taken = prior.where(F.col("project_code").isNotNull()).select("project_code")
-            deleted = prior.where(F.col("is_delete")).select(F.col("record_id").alias("project_id"))
-        rows = audit.project_writes(fresh, projects, taken, deleted)
+        rows = audit.project_writes(fresh, projects, prior)
         return rows.select(
             "seq", F.lit("projects").alias("table_name"), "record_id", "action", "changed_by", "reason", "changed_at",
             F.when(F.col("action") == "INSERT", F.col("_n_project_code")).alias("project_code"),
