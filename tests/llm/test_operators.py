@@ -5,6 +5,7 @@ The texts are random syllables, so that nothing repeats unless a test repeats it
 
 from __future__ import annotations
 
+import gzip
 import math
 import os
 import random
@@ -253,6 +254,16 @@ def test_archives_store_equal_payloads_once(spark, tmp_path):
     stored = warc.read_archives(spark, path).where("record_type = 'response'").collect()
     assert sorted(bytes(r.payload) for r in stored) == [b"", "same ü".encode()]
 
+    # A copy with one letter of a payload changed for the test.
+    os.mkdir(f"{tmp_path}/damaged")
+    for name in os.listdir(path):
+        if name.endswith(".warc.gz"):
+            with gzip.open(f"{path}/{name}") as f, open(f"{tmp_path}/damaged/{name[:-3]}", "wb") as copy:
+                copy.write(f.read().replace(b"same", b"sane"))
+    assert warc.read_archives(spark, f"{tmp_path}/damaged", payload="false").count() == 5
+    with pytest.raises(Exception, match="is damaged"):
+        warc.archived_pages(spark, f"{tmp_path}/damaged").collect()
+
 
 def test_conversation_from_nested_quotes(spark):
     rows = [

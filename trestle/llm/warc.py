@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import hashlib
 import io
 import json
 import uuid
@@ -33,6 +34,7 @@ FIELDS = {
 SCHEMA = ", ".join(f"{c} string" for c in FIELDS) + ", payload_bytes long, payload binary"
 #: Rows and payload bytes handed to Spark at once.
 ROWS, BYTES = 1000, 16 << 20
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANIFEST = "_files.json"
 
 
@@ -40,7 +42,8 @@ def _store(path: str):
     """The file system of a path or URI, and the path in it."""
     from pyarrow import fs
 
-    return fs.FileSystem.from_uri(path)
+    # Spark's name for S3.
+    return fs.FileSystem.from_uri(f"s3://{path[6:]}" if path.startswith("s3a://") else path)
 
 
 @dataclass
@@ -54,7 +57,7 @@ class Written(WriterCommitMessage):
 
 
 class WarcSource(DataSource):
-    """format("warc"): options path, and payload ("false" leaves payloads out)."""
+    """format("warc"): options path, and payload ("false" skips payloads, "check" reads them for their digest only)."""
 
     @classmethod
     def name(cls) -> str:
@@ -64,14 +67,14 @@ class WarcSource(DataSource):
         return SCHEMA
 
     def reader(self, schema) -> DataSourceReader:
-        return WarcReader(self.options["path"], self.options.get("payload", "true") != "false")
+        return WarcReader(self.options["path"], self.options.get("payload", "true"))
 
     def writer(self, schema, overwrite: bool) -> DataSourceArrowWriter:
         return WarcWriter(self.options["path"])
 
 
 class WarcReader(DataSourceReader):
-    def __init__(self, path: str, payload: bool):
+    def __init__(self, path: str, payload: str):
         self.path, self.payload, self.wanted = path, payload, {}
 
     def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
@@ -120,8 +123,13 @@ class WarcReader(DataSourceReader):
                 if head.get("content-type", "").startswith("application/http"):
                     file.readline()
                     stated = int(_headers(file).get("content-length", length))
-                if self.payload and values["record_type"] != "revisit":
+                if self.payload != "false" and values["record_type"] != "revisit":
                     payload = file.read(start + length - file.tell())
+                    stated = len(payload)
+                    digest = f"sha1:{base64.b32encode(hashlib.sha1(payload).digest()).decode()}"
+                    if (values["payload_digest"] or "").startswith("sha1:") and values["payload_digest"] != digest:
+                        raise ValueError(f"the payload of {values['record_id']} is damaged: {digest} instead of {values['payload_digest']}")
+                    payload = payload if self.payload == "true" else None
                 yield (*values.values(), stated, payload)
             file.seek(start + length)
 
@@ -160,6 +168,8 @@ class WarcWriter(DataSourceArrowWriter):
                     row["payload_digest"] = "sha1:" + base64.b32encode(bytes.fromhex(row["payload_digest"])).decode()
                     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {row['payload_bytes']}\r\n\r\n".encode()
                     head = [f"{h}: {' '.join(row[c].split())}" for c, h in FIELDS.items() if row[c] is not None]
+                    if row["record_type"] == "revisit":
+                        head.append(f"WARC-Profile: {SAME_PAYLOAD}")
                     head += [f"WARC-Date: {now}", "Content-Type: application/http; msgtype=response", f"Content-Length: {len(http) + len(payload)}"]
                     # Each record is compressed alone, as readers of archives expect.
                     out.write(gzip.compress("\r\n".join(["WARC/1.1", *head, "\r\n"]).encode() + http + payload + b"\r\n\r\n", 4))
@@ -204,16 +214,23 @@ def write_archives(records: DataFrame, path: str) -> None:
     records.write.format("warc").mode("append").save(path)
 
 
-def read_archives(spark: SparkSession, path: str, payload: bool = True) -> DataFrame:
-    """The records under path. Conditions on header columns reach the reader."""
+def read_archives(spark: SparkSession, path: str, payload: str = "true") -> DataFrame:
+    """The records under path. Conditions on header columns reach the reader.
+
+    payload: "true" returns payloads, "check" reads them without returning them, "false" reads headers only. A payload
+    that is read has to have the SHA-1 that its header states.
+    """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
-    return spark.read.format("warc").option("payload", str(payload).lower()).load(path)
+    return spark.read.format("warc").option("payload", payload).load(path)
 
 
 def archived_pages(spark: SparkSession, path: str) -> DataFrame:
-    """What the archives say about each page: page_id, payload_bytes, payload_digest, record_type, refers_to."""
+    """What the archives hold of each page: page_id, payload_bytes, payload_digest, record_type, refers_to.
+
+    Stored payloads are read and measured. A revisit has none; its size and digest are those that its header states.
+    """
     number = lambda c: F.nullif(F.regexp_extract(c, "<urn:page:(.*)>", 1), F.lit("")).cast("long")
-    records = read_archives(spark, path, payload=False)
+    records = read_archives(spark, path, payload="check")
     digest = F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest")
     return records.select(number("record_id").alias("page_id"), "payload_bytes", digest, "record_type", number("refers_to").alias("refers_to"))
