@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -50,6 +51,19 @@ def test_line_quality_equals_plain_counts(spark):
         assert row.kept == (row.doc_id in (4, 5))
 
 
+def test_wrapped_prose_verse_and_lists_stay_and_menus_go(spark):
+    words = prose(21, 180).replace("\n", " ").lower().split(" ")
+    wrapped = textwrap.fill(" ".join(words).replace(". ", " and cookies "), 75)
+    verse = "\n".join(x.strip(".") + ("." if i % 4 == 3 else "") for i, x in enumerate(prose(22, 192).split("\n")))
+    items = "\n".join(f"{i}. {' '.join(words[i * 4:i * 4 + 4])}" for i in range(40))
+    menu = "\n".join(" ".join(words[i * 5:i * 5 + 5]).title().replace(".", "") for i in range(30))
+    given = [wrapped, verse, items, menu, wrapped + "\nContact\n" + "Share this on our site"]
+    got = {r.doc_id: r for r in line_quality.line_quality(docs(spark, given)).collect()}
+    assert [got[i].cleaned == given[i] for i in range(4)] == [True, True, True, False]
+    assert [got[i].kept for i in range(5)] == [True, True, True, False, True]
+    assert got[4].cleaned == wrapped and got[4].n_lines_removed == 2
+
+
 def test_failing_lines_go_and_other_columns_stay(spark):
     rows = line_quality.keep_good_lines(docs(spark, [prose(3, 120) + "\nShare this on our site!", None])).collect()
     assert [(r.text, r.n_chars, r.score) for r in rows] == [(prose(3, 120), len(prose(3, 120)), "x")]
@@ -281,6 +295,26 @@ def test_conversation_from_nested_quotes(spark):
     assert [t[:4] for t in thread[3:]] == [(4, 0, 4, None), (4, 1, 7, 4), (5, 0, 5, None), (6, 0, 6, None)]
 
 
+def test_common_phrases_do_not_choose_the_parent(spark):
+    """Made-up mails of two conversations at the same time, with the same signature and short answers."""
+    plan, price = "The bridge opens in spring if the steel arrives.", "Copper costs more than it did a year ago."
+    rows = [
+        (1, 1, f"{plan}\n\nThanks!"),
+        (2, 2, f"{price}\n\nThanks!"),
+        (3, 3, f"Good.\n> {plan}\n>\n> Thanks!"),
+        (4, 4, f"Good.\n> {price}\n>\n> Thanks!"),
+        (5, 5, f"So be it.\n> Good.\n>> {plan}\n>>\n>> Thanks!"),
+        (6, 6, "A\u0001\u0002b \u0002 c"),
+        (7, 7, "Odd.\n> a\u0001\u0002b \u0002 c"),
+    ]
+    got = quotes.conversations(spark.createDataFrame(rows, "message_id long, sent long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in got} == {1: None, 2: None, 3: 1, 4: 2, 5: 3, 6: None, 7: 6}
+
+
+def test_no_messages_give_no_conversations(spark):
+    assert quotes.conversations(spark.createDataFrame([], "message_id long, sent long, text string")).count() == 0
+
+
 @pytest.mark.parametrize("operator", [
     line_quality.line_quality, line_quality.keep_good_lines, context_tree.score_texts, mixing.mix_sources, mixing.repeat_to_weights,
     order_minhash.near_duplicates, order_minhash.keep_one_of_each, chunk_dedup.repeated_passages, chunk_dedup.remove_repeats,

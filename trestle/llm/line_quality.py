@@ -1,5 +1,7 @@
 """Line-first cleaning: judge each line, drop the failing ones, reject documents that lose too much.
 
+Lines that only a fixed width or a verse has broken are judged together, as the one line that they are.
+
 Everything is a built-in expression over one document, so the work is a single pass without a shuffle.
 """
 
@@ -15,9 +17,17 @@ SYMBOLS = "#*$%&|<>"
 SENTENCE_END = r"[.!?…:;。！？؟।][\"'”’»)\]]*\s*$"
 #: Phrases of page furniture: one of them in a short line makes the line boilerplate.
 BOILERPLATE = (
-    r"(?i)\b(cookies?|javascript|privacy policy|terms of (use|service)|all rights reserved|copyright|"
-    r"log ?in|sign (in|up)|subscribe|newsletter|click here|read more|share (this|on)|licensed under|lorem ipsum)\b"
+    r"(?i:\b(cookies?|javascript|privacy policy|terms of (use|service)|all rights reserved|copyright|"
+    r"log ?in|sign (in|up)|subscribe|newsletter|click here|read more|share (this|on)|licensed under|lorem ipsum)\b)"
+)
+#: Where a line really ends: before white space, after fewer than 25 characters or a sentence, and after boilerplate
+#: unless the next line goes on in lower case. At any other line feed the text was only wrapped.
+LINE_END = (
+    r"\n(?:(?!\S)|(?<![^\n]{25}\n)|(?<=[.!?…:;。！？؟।][\"'”’»)\]]{0,3}[ \t\r]{0,3}\n)"
+    rf"|(?=\P{{Ll}})(?<={BOILERPLATE}[^\n]{{0,150}}\n))"
 )
+#: An item of a list: a bullet or number and three words. It needs no full stop.
+LIST_ITEM = r"^\s*([-–•*]|\d{1,3}[.)])(\s+[^\s|]*\p{L}[^\s|]*){3}"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: Longer lines are prose: they may mention a cookie or break off without a full stop.
@@ -33,10 +43,13 @@ def _words(text: Column) -> Column:
 def line_fails(line: Column) -> Column:
     """Whether a line is navigation, boilerplate, decoration or a short fragment without an end."""
     size = F.length(line)
-    n_symbols = size - F.length(F.regexp_replace(line, f"[{SYMBOLS}]+", ""))
+    # The first character may be a bullet.
+    n_symbols = size - F.length(F.regexp_replace(line, f"(?!^)[{SYMBOLS}]+", ""))
     short = size <= FURNITURE_CHARS
+    # Long menus are wrapped lines too, but without any punctuation.
+    fragment = short | (line.contains("\n") & ~line.rlike(r"[.,;:!?…]\s"))
     return (
-        (short & ~F.right(line, F.lit(12)).rlike(SENTENCE_END))
+        (fragment & ~F.right(line, F.lit(12)).rlike(SENTENCE_END) & ~line.rlike(LIST_ITEM))
         | ~line.rlike(r"\p{Ll}|\p{Lo}")
         | (n_symbols * 20 > size)
         | (short & line.rlike(BOILERPLATE))
@@ -54,15 +67,18 @@ def line_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Returns id_col, the columns named in keep (under `_row`), and n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, n_lines, n_lines_removed, lost_share, kept and cleaned. A null or empty text has
     no words and fails. Repeated rows are judged one by one; lines of white space are neither counted nor judged.
+    Lines are counted as they stand; wrapped ones stay or go together.
     """
     row = F.struct(*(docs[c] for c in keep)) if keep else F.lit(None)
     text = F.coalesce(docs[text_col], F.lit(""))
+    filled = lambda lines: F.filter(lines, lambda x: x.rlike(r"[^\x09-\x0D ]"))
     split = docs.select(
         docs[id_col].alias("_id"),
         row.alias("_row"),
         text.alias("_text"),
         _words(text).alias("_words"),
-        F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x09-\x0D ]")).alias("_lines"),
+        filled(F.split(text, "\n")).alias("_lines"),
+        filled(F.split(text, LINE_END)).alias("_whole"),
     )
     n = F.size("_words")
     at = lambda i: F.get(F.col("_words"), i)
@@ -71,7 +87,7 @@ def line_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         "*",
         windows.alias("_windows"),
         (F.pow(F.lit(2.0), F.ceil(F.log2(n + 2))) - 1).cast("long").alias("_mask"),
-        F.filter("_lines", lambda x: ~line_fails(x)).alias("_good"),
+        F.filter("_whole", lambda x: ~line_fails(x)).alias("_good"),
     )
     # The position of each window in the low bits and its hash above them: sorted, equal windows are neighbours.
     # Each step is a column of its own, because a lambda would compute what it captures again for every element.
@@ -100,8 +116,8 @@ def line_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         covered.cast("long").alias("n_repeat_words"),
         F.size("_lines").cast("long").alias("n_lines"),
-        (F.size("_lines") - F.size("_good")).cast("long").alias("n_lines_removed"),
-        F.coalesce(F.try_divide(chars(F.col("_lines")) - chars(F.col("_good")), chars(F.col("_lines"))), F.lit(0.0)).alias("lost_share"),
+        (F.size("_lines") - F.size(filled(F.split(F.array_join("_good", "\n"), "\n")))).cast("long").alias("n_lines_removed"),
+        F.coalesce(F.try_divide(chars(F.col("_whole")) - chars(F.col("_good")), chars(F.col("_whole"))), F.lit(0.0)).alias("lost_share"),
         F.array_join("_good", "\n").alias("cleaned"),
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
