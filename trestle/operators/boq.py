@@ -225,7 +225,7 @@ def _priced(c: DataFrame) -> DataFrame:
 
 
 def new_lines(accepted: DataFrame, flat: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Section and item rows for accepted BOQ requests, with ids derived from seq and position."""
+    """Section and item rows for accepted BOQ requests, with ids derived from seq and position; items carry their seq."""
     f = flat.join(accepted.select("seq", "boq_id", "ts"), "seq")
     sid = stable_id(F.lit("section"), F.col("seq"), F.col("section_order"))
     sections = f.select(
@@ -245,6 +245,7 @@ def new_lines(accepted: DataFrame, flat: DataFrame) -> tuple[DataFrame, DataFram
         F.col("ts").alias("updated_at"),
         F.lit(None).cast("timestamp").alias("deleted_at"),
         "item_order",
+        "seq",
     )
     return sections, items
 

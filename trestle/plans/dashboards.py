@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trestle.operators import audit, boq, execution, finance, procurement, projects, quality, staff, warehouse
+from trestle.operators import audit, boq, execution, finance, procurement, projects, quality, row_changes, staff, warehouse
 from trestle.operators.changes import SINCE, WriteResult, checked_requests, with_since
+from trestle.schema import EXPORTED_TABLES, struct_type
 from trestle.session import run_folder
 from trestle.sources.tables import Tables, write_json, write_snapshot
 
@@ -185,6 +188,40 @@ def replay_command_log(spark: SparkSession, path: str, run: str | None = None) -
     )
 
 
+def audit_all_writes(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """The audit trail of the whole request log: who changed which row of which table, when, and the row before and after.
+
+    Covers every row that accepted requests insert or update in ten tables, as the replay decides them. The rows are
+    appended to the audit log under ``target`` (a new one of this run by default) and read back from there.
+    """
+    t = Tables(spark, path)
+    run = run_folder(spark, "replay")
+    results = chained_writes(spark, path, run)
+    log = spark.read.parquet(f"{run}/commands")
+    accepted = log.drop("auth", "violations").join(_classify(results).select("seq"), "seq", "left_anti")
+    accepted.write.partitionBy("action").parquet(f"{run}/accepted")
+    kept = ("boqs", "phases", "invoices", "purchase_requests", "purchase_orders", "grn", "stock")
+    changes = row_changes.row_changes(
+        spark.read.parquet(f"{run}/accepted"),
+        {name: spark.read.parquet(f"{run}/{name}") for name in kept},
+        results["boq_workflow"].accepted,
+        t["payments"],
+    )
+    target = target or f"{run_folder(spark, 'audit_log')}/audit_log"
+
+    def trail(name: str) -> DataFrame:
+        if name == "projects":
+            return audit.capture_changes(log, t["projects"])
+        stored = t[name] if name in EXPORTED_TABLES else spark.createDataFrame([], struct_type(name))
+        return audit.with_images(changes[name], stored, name)
+
+    # The tables do not depend on each other, so their jobs run side by side.
+    with ThreadPoolExecutor(5) as pool:
+        trails = list(pool.map(trail, ["projects", *changes]))
+    audit.write_audit_log(reduce(DataFrame.unionByName, trails), target)
+    return spark.read.parquet(target).select(*audit.AUDIT_COLUMNS)
+
+
 def replay_tables(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """New and changed rows per table from the chained replay, plus the audit rows of project writes."""
     t = Tables(spark, path)

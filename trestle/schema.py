@@ -73,6 +73,16 @@ TABLE_DDL: dict[str, str] = {
         "seq bigint!, ts timestamp!, actor_id string, actor_role string, action string!, target_id string, "
         "new_id string, body string!"
     ),
+    # Not exported: requests alone fill these two.
+    "approvals": (
+        "approval_id string!, entity_type string!, entity_id string!, requested_by string, reviewed_by string, "
+        "approved_by string, review_status string!, review_comment string, final_status string!, "
+        "final_comment string, requested_at timestamp!, reviewed_at timestamp, approved_at timestamp"
+    ),
+    "material_issues": (
+        "issue_id string!, issue_code string!, stock_id string!, project_id string!, quantity_issued decimal(14,3)!, "
+        "issued_by string, received_by_site string, issued_at timestamp!, notes string, deleted_at timestamp"
+    ),
 }
 
 EXPORTED_TABLES = [
