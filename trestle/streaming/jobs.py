@@ -146,13 +146,14 @@ def start_stock_issues(stream: DataFrame, stock: DataFrame, projects: DataFrame,
     """Accept or refuse issue requests as they arrive, carrying each lot's balance in state.
 
     Validation reuses the batch rules; the first request per issue code is
-    kept by streaming de-duplication. Each lot's requests in a micro-batch
+    kept by streaming de-duplication, which drops repeated deliveries as
+    well: they carry the same code. Each lot's requests in a micro-batch
     are folded in seq order from the balance left by earlier micro-batches.
     """
     from trestle.functions import body as B
     from trestle.operators.changes import flag_present, lookup, requests, standard_checks
 
-    c = requests(stream, "issue_material")
+    c = requests(stream, "issue_material", once=False)
     v = F.col("v")
     c = lookup(c, B.str_field(v, "stockId"), stock.dropDuplicates(["stock_id"]), "stock_id", {"quantity_available": "_opening"})
     c = flag_present(c, B.str_field(v, "projectId"), projects, "project_id", "project_known")
