@@ -12,7 +12,9 @@ import os
 
 import pytest
 
+from trestle.functions import body as B
 from trestle.plans import boq, execution, finance, procurement, projects, quality
+from trestle.schema import ACTION_FIELDS
 
 MODULES = [boq, execution, finance, procurement, projects, quality]
 ONE_ROW_CROSS_JOINS = {"management_kpis"}
@@ -50,3 +52,9 @@ def test_plan_shape(spark, data_root, name):
 def test_action_filter_reaches_the_scan(spark, data_root):
     plan = _plan(finance.raise_invoices(spark, os.path.join(data_root, "sf0.001")))
     assert "EqualTo(action,raise_invoice)" in plan
+
+
+def test_body_checks_do_not_walk_through_whole_estimates():
+    sql = B.violations_sql("v", ACTION_FIELDS["create_boq"])
+    for whole in ("v", "variant_get(v, '$.sections', 'variant')"):
+        assert f"schema_of_variant({whole})" not in sql
