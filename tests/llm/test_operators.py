@@ -13,8 +13,10 @@ import re
 import textwrap
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from trestle.llm import chunk_dedup, context_tree, hnsw, html_content, line_quality, mixing, order_minhash, packing, quotes, warc
@@ -321,3 +323,21 @@ def test_no_messages_give_no_conversations(spark):
 ])
 def test_no_documents_give_no_rows(spark, operator):
     assert operator(docs(spark, ["x"]).where("false")).count() == 0
+
+
+def test_distinct_words_are_encoded_once_and_few_at_a_time():
+    asked = []
+
+    class Lengths:
+        """A tokenizer whose ids are the lengths of words."""
+
+        def encode_batch_fast(self, words, add_special_tokens):
+            asked.append(len(words))
+            return [SimpleNamespace(ids=[len(w)] * 2) for w in words]
+
+    encoder = packing.WordIds.__new__(packing.WordIds)
+    encoder.tokenizer, encoder.known = Lengths(), {}
+    words = [str(n) for n in range(25_000)]
+    ids = [x.tolist() for x in encoder.of(pa.array([" ".join(words), None, "7  7\n123"]), 1)]
+    assert ids == [[len(w) for w in words for _ in "ab"] + [1], [1], [1, 1, 1, 1, 3, 3, 1]]
+    assert sum(asked) == 25_000 and max(asked) <= 10_000

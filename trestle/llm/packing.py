@@ -6,6 +6,7 @@ checksums are shuffled. First-fit decreasing then packs the pieces in independen
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -22,6 +23,8 @@ SEQUENCE = 2048
 GROUP = 20_000
 #: Distinct words whose ids a task remembers.
 REMEMBERED = 500_000
+#: Words that the tokenizer encodes in one call.
+ASKED = 10_000
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -32,28 +35,52 @@ class WordIds:
     """
 
     def __init__(self, tokenizer_file: str):
+        # Spark runs a task on every core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[bytes, np.ndarray] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def learn(self, words: list[bytes]) -> None:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list({w for w in words if w not in self.known})
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(x.ids, np.uint32)) for w, x in zip(new, found))
+        new = [w for w in words if w not in self.known]
+        # A tokenizer's answer holds far more than the ids, so few words are asked for at once.
+        for i in range(0, len(new), ASKED):
+            some = new[i : i + ASKED]
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            self.known.update((w, np.array(x.ids, np.uint32).tobytes()) for w, x in zip(some, found))
 
     def of(self, texts: pa.Array, end_id: int) -> Iterator[np.ndarray]:
         """The ids of each text, then end_id."""
         data, offsets = raw(texts)
         starts, ends, first = word_bounds(data, offsets)
-        held = data.tobytes()
-        words = [held[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+        end = np.array([end_id], np.uint32)
+        if not len(starts):
+            yield from [end] * len(texts)
+            return
+        # Words and the gaps between them take turns in one Arrow array, which finds the distinct ones without copies.
+        places = np.column_stack([starts, ends]).astype(np.int64).ravel()
+        parts = pa.Array.from_buffers(pa.large_binary(), len(places) - 1, [None, pa.py_buffer(places), pa.py_buffer(data)])
+        coded = parts.dictionary_encode()
+        code = coded.indices.to_numpy()[::2]
+        is_word = np.zeros(len(coded.dictionary), bool)
+        is_word[code] = True
+        words = coded.dictionary.filter(pa.array(is_word)).to_pylist()
+        word = (np.cumsum(is_word) - 1)[code]
         self.learn(words)
-        known, end = self.known, np.array([end_id], np.uint32)
-        for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
-            yield np.concatenate([*map(known.__getitem__, words[a:b]), end])
+        ids = [self.known[w] for w in words]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.uint32)
+        # Each word's ids are copied from their place in flat to the word's place in the texts.
+        counts = sizes[word]
+        until = np.concatenate([[0], np.cumsum(counts)])
+        shift = (np.cumsum(sizes) - sizes)[word] - until[:-1]
+        stream = flat[np.repeat(shift, counts) + np.arange(until[-1])]
+        bounds = until[first].tolist()
+        for a, b in zip(bounds, bounds[1:]):
+            yield np.concatenate([stream[a:b], end])
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", sequence: int = SEQUENCE, end_id: int = 1) -> DataFrame:
