@@ -341,3 +341,30 @@ def test_distinct_words_are_encoded_once_and_few_at_a_time():
     ids = [x.tolist() for x in encoder.of(pa.array([" ".join(words), None, "7  7\n123"]), 1)]
     assert ids == [[len(w) for w in words for _ in "ab"] + [1], [1], [1, 1, 1, 1, 3, 3, 1]]
     assert sum(asked) == 25_000 and max(asked) <= 10_000
+
+
+def test_case_and_marks_do_not_make_more_words_to_encode():
+    encoder = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    text = "The cat, the CAT.\nTHE cat (The Cat)"
+    assert [x.tolist() for x in encoder.of(pa.array([text]), 1)] == [[*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 1]]
+    assert set(encoder.known) == {b"the", b"cat", b",", b".", b"(the", b")"}
+
+
+def test_words_in_small_letters_keep_the_ids_of_the_whole_text():
+    encoder = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Made up: accents that exist only on small letters, letters that grow or shrink, marks that look like endings.
+    parts = ["J̌", "T̈", "İ", "K", "'S", "'re", "--'s", "don't", "A1", "<|endoftext|>", "<|ENDOFTEXT|>", "̸", "\xa0", " ", "\n", ".", "The"]
+    for seed in range(300):
+        texts = ["".join(np.random.default_rng([seed, i]).choice(parts, 12)) for i in range(3)]
+        expected = [[*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+        assert [x.tolist() for x in encoder.of(pa.array(texts), 1)] == expected
+
+
+def test_tokenizers_that_tell_case_or_keep_marks_get_whole_words(tmp_path):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    tokenizer = Tokenizer(models.WordLevel({"?": 0, "The": 1, "the": 2, "the,": 3}, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    tokenizer.save(str(tmp_path / "words.json"))
+    encoder = packing.WordIds(str(tmp_path / "words.json"))
+    assert [x.tolist() for x in encoder.of(pa.array(["The the, the\nTHE"]), 9)] == [[1, 3, 2, 0, 9]]

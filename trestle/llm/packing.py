@@ -8,14 +8,16 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from string import ascii_lowercase as LETTERS
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trestle.llm.text_arrays import raw, slices, word_bounds
+from trestle.llm.text_arrays import SPACES, lower, raw, slices
 from trestle.session import checkpoint_root
 
 SEQUENCE = 2048
@@ -25,15 +27,25 @@ GROUP = 20_000
 REMEMBERED = 500_000
 #: Words that the tokenizer encodes in one call.
 ASKED = 10_000
+#: Kinds of bytes.
+SPACE, LETTER, CUT_OFF = 1, 2, 3
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long"
 
 
 class WordIds:
     """Token ids of texts, for tokenizers that drop white space and never join words across it.
 
-    Each distinct word is encoded once; a text's ids are those of its words in a row.
+    Each distinct word is encoded once; a text's ids are those of its words in a row. Where the tokenizer ignores case
+    and always cuts between a letter and, say, a comma, so do we: "The", "the," and "the" are then one word to encode.
     """
 
+    #: Whether the tokenizer ignores case and hands words of ASCII letters to its model as they are.
+    plain = False
+    #: Each byte's kind: white space, ASCII letter, or what the tokenizer always cuts off from a letter before it.
+    kinds = bytes(SPACE if space else 0 for space in SPACES)
+    #: Texts that are one token wherever they occur, in lower case.
+    added: tuple[bytes, ...] = ()
+
     def __init__(self, tokenizer_file: str):
         # Spark runs a task on every core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -41,46 +53,74 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[bytes, bytes] = {}
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        if any(t.normalized or t.content.isalpha() for t in added) or self.parts(LETTERS) != [LETTERS] or self.parts(LETTERS.upper()) != [LETTERS]:
+            return
+        self.plain, self.added = True, tuple(t.content.lower().encode() for t in added)
+        kinds = bytearray(self.kinds)
+        for c in map(chr, range(128)):
+            if c.isalpha():
+                kinds[ord(c)] = LETTER
+            elif not SPACES[ord(c)] and self.parts(f"a{c}a")[0] == "a":
+                kinds[ord(c)] = CUT_OFF
+        self.kinds = bytes(kinds)
+
+    def parts(self, text: str) -> list[str]:
+        """What the tokenizer's model gets to see of a text."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [part for part, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
 
     def learn(self, words: list[bytes]) -> None:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = [w for w in words if w not in self.known]
+        if self.plain:
+            # The steps before the model leave these words alone.
+            model = self.tokenizer.model
+            small = [w for w in new if w.isalpha() and w.islower()]
+            self.known.update((w, array("I", [t.id for t in model.tokenize(w.decode())]).tobytes()) for w in small)
+            new = [w for w in new if w not in self.known]
         # A tokenizer's answer holds far more than the ids, so few words are asked for at once.
         for i in range(0, len(new), ASKED):
             some = new[i : i + ASKED]
             found = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            self.known.update((w, np.array(x.ids, np.uint32).tobytes()) for w, x in zip(some, found))
+            self.known.update((w, array("I", x.ids).tobytes()) for w, x in zip(some, found))
+
+    def cut(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes of all words in a row, where each word starts, and each text's first word (one more at the end)."""
+        kinds = np.frombuffer(data.tobytes().translate(self.kinds), np.uint8)
+        inside = kinds != SPACE
+        starts = inside.copy()
+        starts[1:] &= ~inside[:-1]
+        small = lower(data)
+        text = small.tobytes()
+        if self.plain and not any(token in text for token in self.added):
+            starts[1:] |= (kinds[1:] == CUT_OFF) & (kinds[:-1] == LETTER)
+            # A letter may form one character with an accent after it, and not every such pair exists in both cases.
+            np.copyto(small[:-1], data[:-1], where=data[1:] >= 128)
+            data = small
+        begin = offsets[offsets < len(data)]
+        starts[begin] = inside[begin]
+        words = data[inside]
+        return words, np.append(np.flatnonzero(starts[inside]), len(words)), np.searchsorted(np.flatnonzero(starts), offsets)
 
     def of(self, texts: pa.Array, end_id: int) -> Iterator[np.ndarray]:
         """The ids of each text, then end_id."""
         data, offsets = raw(texts)
-        starts, ends, first = word_bounds(data, offsets)
         end = np.array([end_id], np.uint32)
-        if not len(starts):
+        if not len(data):
             yield from [end] * len(texts)
             return
-        # Words and the gaps between them take turns in one Arrow array, which finds the distinct ones without copies.
-        places = np.column_stack([starts, ends]).astype(np.int64).ravel()
-        parts = pa.Array.from_buffers(pa.large_binary(), len(places) - 1, [None, pa.py_buffer(places), pa.py_buffer(data)])
-        coded = parts.dictionary_encode()
-        code = coded.indices.to_numpy()[::2]
-        is_word = np.zeros(len(coded.dictionary), bool)
-        is_word[code] = True
-        words = coded.dictionary.filter(pa.array(is_word)).to_pylist()
-        word = (np.cumsum(is_word) - 1)[code]
+        data, starts, first = self.cut(data, offsets)
+        # Arrow finds the distinct words without copies.
+        coded = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)]).dictionary_encode()
+        words = coded.dictionary.to_pylist()
         self.learn(words)
-        ids = [self.known[w] for w in words]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        flat = np.frombuffer(b"".join(ids), np.uint32)
-        # Each word's ids are copied from their place in flat to the word's place in the texts.
-        counts = sizes[word]
-        until = np.concatenate([[0], np.cumsum(counts)])
-        shift = (np.cumsum(sizes) - sizes)[word] - until[:-1]
-        stream = flat[np.repeat(shift, counts) + np.arange(until[-1])]
-        bounds = until[first].tolist()
+        ids, places = raw(pa.array([self.known[w] for w in words], pa.large_binary()).take(coded.indices))
+        bounds = places[first].tolist()
         for a, b in zip(bounds, bounds[1:]):
-            yield np.concatenate([stream[a:b], end])
+            yield np.concatenate([ids[a:b].view(np.uint32), end])
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", sequence: int = SEQUENCE, end_id: int = 1) -> DataFrame:
